@@ -21,6 +21,7 @@ from jobrefine.operators import refine as R
 from jobrefine.operators import star as S
 from jobrefine.operators import warehouse as W
 from jobrefine.plans import refine_job as J
+from jobrefine.sources import responses as Rs
 from jobrefine.sources.tables import read_table, run_dir, use_utc
 
 # Run time of a refine run, in UTC.
@@ -300,3 +301,50 @@ def repost_chains(spark, data_dir):
 
 def near_duplicate_descriptions(spark, data_dir):
     return M.near_duplicate_descriptions(_trusted(spark, data_dir))
+
+
+# Ingest from captured responses ---------------------------------------------------
+
+def _responses(spark, data_dir):
+    use_utc(spark)
+    return read_table(spark, data_dir, "responses")
+
+
+def search_page_cutoff(spark, data_dir):
+    return Rs.search_page_cutoff(_responses(spark, data_dir))
+
+
+def fetch_page_summary(spark, data_dir):
+    return Rs.fetch_page_summary(_responses(spark, data_dir))
+
+
+def board_feed_records(spark, data_dir):
+    return Rs.board_feed_records(_responses(spark, data_dir))
+
+
+def html_listing_records(spark, data_dir):
+    return Rs.html_listing_records(_responses(spark, data_dir)).drop("fetched_at")
+
+
+def board_source_fallback(spark, data_dir):
+    return Rs.board_source_fallback(_responses(spark, data_dir))
+
+
+def ingest_counts(spark, data_dir):
+    return Rs.ingest_counts(_responses(spark, data_dir))
+
+
+def response_failures(spark, data_dir):
+    return Rs.response_failures(_responses(spark, data_dir))
+
+
+def search_payload_fields(spark, data_dir):
+    return Rs.search_payload_fields(_responses(spark, data_dir))
+
+
+def search_ingest(spark, data_dir):
+    return Rs.search_ingest(_responses(spark, data_dir))
+
+
+def board_ingest(spark, data_dir):
+    return Rs.board_ingest(_responses(spark, data_dir))
