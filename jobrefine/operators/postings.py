@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobrefine.functions.parse import utc_date
 from jobrefine.functions.text import clean_tags, contains_any, strip_ws, word_set
+from jobrefine.operators.refine import with_refine
 from jobrefine.operators.warehouse import _check_range, ranked, round_half_up
 from jobrefine.rules import MAX_TOP_N, MAX_TREND_DAYS, TOPIC_KEYWORDS
 
@@ -278,3 +279,195 @@ def approx_daily_postings(validated: DataFrame, rsd: float = 0.01) -> DataFrame:
                                     & (F.col("id") != F.lit("")))
     return (v.groupBy("country", utc_date(F.col("ingested_at")).alias("ingest_date"))
             .agg(F.approx_count_distinct("id", rsd).cast("double").alias("postings_estimate")))
+
+
+# Reference SQL (DuckDB) for the reports above, over the view ``raw_records``.
+# White space follows the Unicode White_Space property, as in the Spark code.
+
+WS_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+CLEAN_TAGS_SQL = (
+    "list_distinct(list_filter(list_transform(coalesce(tags, []), lambda t: regexp_replace(lower(t), "
+    f"'^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')), lambda t: t IS NOT NULL AND t <> ''))"
+)
+
+
+def _round2(x: str) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(38,10)), 2) AS DOUBLE)"
+
+
+SALARY_STATS_USD_SQL = with_refine(f"""
+SELECT country, seniority, {_round2('avg(salary_min_usd)')} AS avg_min_usd,
+       {_round2('avg(salary_max_usd)')} AS avg_max_usd, count(*) AS job_count
+FROM trusted_postings WHERE salary_min_usd IS NOT NULL GROUP BY country, seniority
+""")
+
+SALARY_STATS_TRUSTED_SQL = with_refine(f"""
+SELECT country, seniority, {_round2('avg(salary_min)')} AS avg_min,
+       {_round2('avg(salary_max)')} AS avg_max, count(*) AS job_count
+FROM trusted_postings WHERE salary_min IS NOT NULL GROUP BY country, seniority
+""")
+
+SALARY_PERCENTILES_SQL = with_refine("""
+, ranked AS (
+  SELECT country, seniority, salary_min_usd AS v,
+         row_number() OVER (PARTITION BY country, seniority ORDER BY salary_min_usd) AS r,
+         count(*) OVER (PARTITION BY country, seniority) AS n
+  FROM trusted_postings WHERE salary_min_usd IS NOT NULL)
+SELECT country, seniority, any_value(n) AS n,
+       min(v) FILTER (WHERE r >= (n * 50 + 99) // 100) AS p50,
+       min(v) FILTER (WHERE r >= (n * 90 + 99) // 100) AS p90
+FROM ranked GROUP BY country, seniority
+""")
+
+REMOTE_SHARE_BY_COUNTRY_SQL = with_refine("""
+SELECT country, count(*) AS postings, count(*) FILTER (WHERE is_remote) AS remote_postings,
+       (count(*) FILTER (WHERE is_remote)) / count(*) AS remote_share
+FROM trusted_postings GROUP BY country
+""")
+
+SENIORITY_MIX_BY_COUNTRY_SQL = with_refine("""
+SELECT country, seniority, count(*) AS postings,
+       count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM trusted_postings GROUP BY country, seniority
+""")
+
+ROLLING_POSTING_COUNTS_SQL = with_refine("""
+, daily AS (SELECT country, posted_date, count(*) AS postings FROM trusted_postings
+            WHERE posted_date IS NOT NULL GROUP BY 1, 2),
+bounds AS (SELECT country, min(posted_date) lo, max(posted_date) hi FROM daily GROUP BY 1),
+spine AS (SELECT country, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS posted_date
+          FROM bounds),
+dense AS (SELECT s.country, s.posted_date, coalesce(d.postings, 0) AS postings
+          FROM spine s LEFT JOIN daily d USING (country, posted_date))
+SELECT country, posted_date, postings,
+       sum(postings) OVER (PARTITION BY country ORDER BY posted_date
+                           ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS postings_7d
+FROM dense
+""")
+
+TAG_COUNTS_SQL = with_refine(f"""
+SELECT tag, count(*) AS postings
+FROM (SELECT unnest({CLEAN_TAGS_SQL}) AS tag FROM trusted_postings) GROUP BY tag
+""")
+
+TAG_PAIRS_SQL = with_refine(f"""
+, x AS (SELECT list_sort({CLEAN_TAGS_SQL}) AS t FROM trusted_postings),
+p AS (SELECT t[a] AS tag_a, t[b] AS tag_b
+      FROM x, LATERAL (SELECT unnest(generate_series(1, len(x.t))) AS a) ia,
+              LATERAL (SELECT unnest(generate_series(1, len(x.t))) AS b) ib
+      WHERE a < b)
+SELECT tag_a, tag_b, count(*) AS postings FROM p GROUP BY tag_a, tag_b
+""")
+
+SALARY_HISTOGRAM_SQL = with_refine("""
+SELECT country, CAST(floor(salary_min_usd / 10000) * 10000 AS BIGINT) AS band_start,
+       count(*) AS postings
+FROM trusted_postings WHERE salary_min_usd IS NOT NULL GROUP BY 1, 2
+""")
+
+COMPANY_SALARY_RANKING_SQL = with_refine(f"""
+, per AS (SELECT company, count(*) AS postings, avg(salary_min_usd) AS avg_min_usd
+          FROM trusted_postings
+          WHERE salary_min_usd IS NOT NULL AND company IS NOT NULL
+            AND regexp_replace(company, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g') <> ''
+          GROUP BY company HAVING count(*) >= 20)
+SELECT company, postings, avg_min_usd,
+       CAST(row_number() OVER (ORDER BY avg_min_usd DESC, company ASC) AS INTEGER) AS rank
+FROM per
+""")
+
+POSTING_LAG_BUCKETS_SQL = with_refine("""
+SELECT country,
+  CASE WHEN ingested_at IS NULL THEN 'unknown'
+       WHEN CAST(ingested_at AS DATE) - posted_date < 0 THEN 'future'
+       WHEN CAST(ingested_at AS DATE) - posted_date <= 7 THEN '0-7'
+       WHEN CAST(ingested_at AS DATE) - posted_date <= 30 THEN '8-30'
+       WHEN CAST(ingested_at AS DATE) - posted_date <= 90 THEN '31-90'
+       ELSE '91+' END AS bucket,
+  count(*) AS postings
+FROM trusted_postings WHERE posted_date IS NOT NULL GROUP BY 1, 2
+""")
+
+FUTURE_DATED_POSTINGS_SQL = with_refine("""
+SELECT id, country, posted_date, ingested_at,
+       CAST(posted_date - CAST(ingested_at AS DATE) AS INTEGER) AS days_ahead
+FROM trusted_postings WHERE posted_date > CAST(ingested_at AS DATE)
+""")
+
+POSTING_TRENDS_TRUSTED_SQL = with_refine("""
+SELECT posted_date, count(*) AS job_count FROM trusted_postings
+WHERE posted_date >= DATE '2026-12-31' - 30 GROUP BY posted_date
+""")
+
+TOP_COMPANIES_TRUSTED_SQL = with_refine("""
+SELECT CAST(row_number() OVER (ORDER BY job_count DESC, company) AS INTEGER) AS position,
+       company, job_count
+FROM (SELECT company, count(*) AS job_count FROM trusted_postings WHERE company IS NOT NULL
+      GROUP BY company ORDER BY job_count DESC, company LIMIT 20)
+""")
+
+SALARY_BY_TAG_SQL = with_refine(f"""
+SELECT tag, count(*) AS postings, avg(salary_min_usd) AS avg_min_usd
+FROM (SELECT unnest({CLEAN_TAGS_SQL}) AS tag, salary_min_usd FROM trusted_postings
+      WHERE salary_min_usd IS NOT NULL)
+GROUP BY tag HAVING count(*) >= 30
+""")
+
+TITLE_TERM_COUNTS_SQL = with_refine(r"""
+SELECT country, term, count(*) AS postings
+FROM (SELECT country, unnest(list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{Nd}]+'))) AS term
+      FROM trusted_postings)
+GROUP BY country, term
+""")
+
+REMOTE_SALARY_PREMIUM_SQL = with_refine("""
+SELECT seniority,
+  count(*) FILTER (WHERE is_remote) AS remote_n, avg(salary_min_usd) FILTER (WHERE is_remote) AS remote_avg,
+  count(*) FILTER (WHERE NOT is_remote) AS onsite_n, avg(salary_min_usd) FILTER (WHERE NOT is_remote) AS onsite_avg,
+  CASE WHEN avg(salary_min_usd) FILTER (WHERE NOT is_remote) <> 0
+       THEN avg(salary_min_usd) FILTER (WHERE is_remote) / avg(salary_min_usd) FILTER (WHERE NOT is_remote)
+  END AS ratio
+FROM trusted_postings WHERE salary_min_usd IS NOT NULL GROUP BY seniority
+""")
+
+DEDUP_RATIO_BY_COUNTRY_SQL = with_refine("""
+, seen AS (SELECT country, count(*) AS raw_rows,
+                  count(*) FILTER (WHERE quarantine_reason IS NULL) AS valid_rows
+           FROM validated_records GROUP BY country),
+kept AS (SELECT country, count(*) AS trusted_rows FROM trusted_postings GROUP BY country)
+SELECT s.country, raw_rows, valid_rows, coalesce(trusted_rows, 0) AS trusted_rows,
+       CASE WHEN coalesce(trusted_rows, 0) > 0 THEN valid_rows / trusted_rows END AS sightings_per_posting
+FROM seen s LEFT JOIN kept k ON s.country IS NOT DISTINCT FROM k.country
+""")
+
+QUARANTINE_REASON_DAILY_SQL = with_refine("""
+SELECT CAST(ingested_at AS DATE) AS ingest_date, quarantine_reason,
+       count(*) AS rows,
+       count(*) / any_value(day_rows) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY CAST(ingested_at AS DATE)) AS day_rows FROM validated_records)
+WHERE quarantine_reason IS NOT NULL
+GROUP BY 1, 2
+""")
+
+TOPIC_FILTER_COUNTS_SQL = with_refine("""
+SELECT country, count(*) AS rows,
+  count(*) FILTER (WHERE regexp_matches(
+      lower(coalesce(title, '')) || ' ' || lower(array_to_string(list_filter(coalesce(tags, []), lambda t: t IS NOT NULL), ' ')),
+      'data|engineer|analyst|pipeline|spark|airflow|python')) AS topic_rows
+FROM normalized_records GROUP BY country
+""")
+
+IDS_ACROSS_COUNTRIES_SQL = with_refine("""
+SELECT id, list_sort(list_distinct(list(country))) AS countries, count(*) AS rows
+FROM validated_records WHERE quarantine_reason IS NULL AND id IS NOT NULL AND id <> ''
+GROUP BY id HAVING count(DISTINCT country) >= 2
+""")
+
+COMPANY_NAME_VARIANTS_SQL = with_refine(f"""
+SELECT folded, list_sort(list_distinct(list(company))) AS variants, count(*) AS rows
+FROM (SELECT company, regexp_replace(regexp_replace(lower(company), '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g'),
+                                     '{WS_CLASS}+', ' ', 'g') AS folded
+      FROM normalized_records WHERE company IS NOT NULL)
+WHERE folded <> ''
+GROUP BY folded HAVING count(DISTINCT company) >= 2
+""")
