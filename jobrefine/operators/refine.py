@@ -128,8 +128,12 @@ def usd_factor(country: Column, rules: RefineRules = DEFAULT_RULES) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), country), F.lit(1.0))
 
 
-def enrich_postings(valid: DataFrame, rules: RefineRules = DEFAULT_RULES) -> DataFrame:
-    """Add seniority, the remote flag and US-dollar salaries to valid rows."""
+def enrich_postings(valid: DataFrame, rules: RefineRules = DEFAULT_RULES,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Add seniority, the remote flag and US-dollar salaries to valid rows.
+
+    ``keep`` names extra columns carried through unchanged.
+    """
     location = F.lower(F.coalesce(F.col("location"), F.lit("")))
     remote = F.col("country").eqNullSafe(F.lit("remote")) | contains_any(location, rules.remote_markers)
     factor = usd_factor(F.col("country"), rules)
@@ -139,6 +143,7 @@ def enrich_postings(valid: DataFrame, rules: RefineRules = DEFAULT_RULES) -> Dat
         remote.alias("is_remote"),
         (F.col("salary_min") * factor).alias("salary_min_usd"),
         (F.col("salary_max") * factor).alias("salary_max_usd"),
+        *[F.col(c) for c in keep],
     )
 
 

@@ -20,6 +20,8 @@ from jobrefine.operators import postings as P
 from jobrefine.operators import refine as R
 from jobrefine.operators import star as S
 from jobrefine.operators import warehouse as W
+from jobrefine.plans import daily_job as DJ
+from jobrefine.plans import incremental_job as IJ
 from jobrefine.plans import refine_job as J
 from jobrefine.sources import responses as Rs
 from jobrefine.sources.tables import read_table, run_dir, use_utc
@@ -348,3 +350,23 @@ def search_ingest(spark, data_dir):
 
 def board_ingest(spark, data_dir):
     return Rs.board_ingest(_responses(spark, data_dir))
+
+
+# Jobs ---------------------------------------------------------------------------
+
+def daily_run(spark, data_dir):
+    """Land the captured responses beside the raw history, refine, load the star."""
+    root = run_dir(spark, "daily")
+    result = DJ.daily_run(spark, _responses(spark, data_dir), f"{root}/raw", f"{root}/trusted",
+                          f"{root}/quarantine", f"{root}/star", AS_OF,
+                          history=raw_records(spark, data_dir))
+    t = J.read_star(spark, result.star_paths)
+    return S.star_rows(t["fact_job_postings"], t["dim_company"], t["dim_location"], t["dim_date"])
+
+
+def incremental_refine(spark, data_dir):
+    """Merge the raw layer day by day into a stored trusted table."""
+    root = run_dir(spark, "incremental")
+    final = IJ.incremental_refine(spark, raw_records(spark, data_dir), f"{root}/trusted",
+                                  f"{root}/quarantine", AS_OF)
+    return spark.read.parquet(final).select(*schemas.TRUSTED_COLUMNS)
