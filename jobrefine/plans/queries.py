@@ -370,3 +370,9 @@ def incremental_refine(spark, data_dir):
     final = IJ.incremental_refine(spark, raw_records(spark, data_dir), f"{root}/trusted",
                                   f"{root}/quarantine", AS_OF)
     return spark.read.parquet(final).select(*schemas.TRUSTED_COLUMNS)
+
+
+def salary_estimate_model(spark, data_dir):
+    """Estimated US-dollar minimum salary for every trusted posting."""
+    from jobrefine.operators import model as ML
+    return ML.salary_estimates(_trusted(spark, data_dir))
