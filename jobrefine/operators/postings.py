@@ -161,7 +161,8 @@ def top_companies_trusted(trusted: DataFrame, top_n: int = 20) -> DataFrame:
     _check_range("top_n", top_n, MAX_TOP_N)
     counts = trusted.where(F.col("company").isNotNull()).groupBy("company").agg(
         F.count(F.lit(1)).alias("job_count"))
-    return ranked(counts, "company", "job_count", top_n).select("position", "company", "job_count")
+    return ranked(counts, "company", "job_count", top_n).select(
+        "position", "company", "job_count").orderBy("position")
 
 
 def salary_by_tag(trusted: DataFrame, min_postings: int = 30) -> DataFrame:
