@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
-def _join_on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> list[Column]:
-    return [left[k].eqNullSafe(right[k]) for k in (*keys, BUCKET)]
-
-
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
@@ -75,3 +71,29 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: C
     out = inner.join(carry, cond, "left")
     out = out.withColumn(name, F.when(F.col("_pos_back") == 1, F.col("_carry")).otherwise(F.col(name)))
     return out.drop("_v", "_pos_back", "_carry", "_c_b", *[f"_c_{k}" for k in keys], BUCKET)
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, 3... in ``order`` without moving them to one task.
+
+    Rows are range-partitioned by the order, each partition is numbered on its
+    own, and a partition's offset is the row count of the partitions before
+    it (one number per partition, so the table of offsets is bounded by the
+    partition count, not by the data).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A reliable checkpoint fixes the partitioning for both passes below.
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, running = [], 0
+    for pid in sorted(counts):
+        offsets += [F.lit(pid), F.lit(running)]
+        running += counts[pid]
+    if not offsets:
+        return df.withColumn(name, F.lit(None).cast("int"))
+    w = Window.partitionBy("_pid").orderBy(*order)
+    numbered = ranged.withColumn("_rn", F.row_number().over(w))
+    out = numbered.withColumn(name, (F.create_map(*offsets)[F.col("_pid")] + F.col("_rn")).cast("int"))
+    return out.drop("_pid", "_rn")

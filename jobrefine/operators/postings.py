@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobrefine.functions.parse import utc_date
 from jobrefine.functions.text import clean_tags, contains_any, strip_ws, word_set
+from jobrefine.operators.ordered import global_rank
 from jobrefine.operators.refine import with_refine
 from jobrefine.operators.warehouse import _check_range, ranked, round_half_up
 from jobrefine.rules import MAX_TOP_N, MAX_TREND_DAYS, TOPIC_KEYWORDS
@@ -121,10 +122,7 @@ def company_salary_ranking(trusted: DataFrame, min_postings: int = 20) -> DataFr
     per = v.groupBy("company").agg(F.count(F.lit(1)).alias("postings"),
                                    F.avg("salary_min_usd").alias("avg_min_usd"))
     kept = per.where(F.col("postings") >= min_postings)
-    # The rank numbers the qualifying companies only (each has at least
-    # min_postings rows), a small fraction of all companies.
-    w = Window.orderBy(F.col("avg_min_usd").desc(), F.col("company").asc())
-    return kept.withColumn("rank", F.row_number().over(w))
+    return global_rank(kept, [F.col("avg_min_usd").desc(), F.col("company").asc()], "rank")
 
 
 def posting_lag_buckets(trusted: DataFrame) -> DataFrame:
