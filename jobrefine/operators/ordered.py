@@ -97,3 +97,39 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     numbered = ranged.withColumn("_rn", F.row_number().over(w))
     out = numbered.withColumn(name, (F.create_map(*offsets)[F.col("_pid")] + F.col("_rn")).cast("int"))
     return out.drop("_pid", "_rn")
+
+
+def next_event(queries: DataFrame, events: DataFrame, keys: Sequence[str], bucket, strict: bool,
+               name: str = "_found") -> DataFrame:
+    """For each query row, the first event of the same key at or after its time.
+
+    ``queries`` has ``keys``, ``_t`` and a struct ``_q``; ``events`` has
+    ``keys``, ``_t``, a tie-break column ``_tb`` and a struct ``_e``.  Events
+    are ordered by (``_t``, ``_tb``); with ``strict`` an event must come
+    strictly after the query time.  ``bucket`` maps ``_t`` to a bucket that is
+    monotone in time (such as its month).  Inside a (key, bucket) a running
+    window finds the answer; a query with none in its bucket takes the first
+    event of the next bucket that has one, from one summary row per bucket.
+    """
+    q = queries.select(*keys, "_t", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_tb"),
+                       "_q", F.lit(None).cast(events.schema["_e"].dataType).alias("_e"))
+    e = events.select(*keys, "_t", F.lit(1).alias("_kind"), F.col("_tb").cast("string").alias("_tb"),
+                      F.lit(None).cast(queries.schema["_q"].dataType).alias("_q"), "_e")
+    both = q.unionByName(e).withColumn(BUCKET, bucket(F.col("_t")))
+    # Descending scan: at equal times events come before queries unless strict.
+    kind_order = F.col("_kind").asc() if strict else F.col("_kind").desc()
+    w = Window.partitionBy(*keys, BUCKET).orderBy(F.col("_t").desc(), kind_order, F.col("_tb").desc()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    ev = F.when(F.col("_kind") == 1, F.struct(F.col("_t").alias("t"), F.col("_e").alias("e")))
+    scanned = both.withColumn("_in", F.last(ev, ignorenulls=True).over(w))
+    firsts = (both.where(F.col("_kind") == 1).groupBy(*keys, BUCKET)
+              .agg(F.min_by(F.struct(F.col("_t").alias("t"), F.col("_e").alias("e")),
+                            F.struct("_t", "_tb")).alias("_first")))
+    buckets = both.select(*keys, BUCKET).distinct().join(firsts, [*keys, BUCKET], "left")
+    wb = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.withColumn("_carry", F.last("_first", ignorenulls=True).over(wb)).select(
+        *[F.col(k).alias(f"_c_{k}") for k in keys], F.col(BUCKET).alias("_c_b"), "_carry")
+    asked = scanned.where(F.col("_kind") == 0)
+    cond = [asked[k].eqNullSafe(carry[f"_c_{k}"]) for k in keys] + [asked[BUCKET] == carry["_c_b"]]
+    out = asked.join(carry, cond, "left")
+    return out.select(*keys, "_t", "_q", F.coalesce("_in", "_carry").alias(name))
