@@ -7,6 +7,7 @@ from jobrefine.operators import postings as P
 from jobrefine.operators import refine as R
 from jobrefine.operators import warehouse as W
 from jobrefine.plans import queries as Q
+from jobrefine.sources import responses as Rs
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -55,6 +56,9 @@ PAIRS = [
     (Q.monthly_postings_by_country, W.MONTHLY_POSTINGS_BY_COUNTRY_SQL),
     (Q.dim_company_duplicate_names, W.DIM_COMPANY_DUPLICATE_NAMES_SQL),
     (Q.heavy_hitter_companies, W.HEAVY_HITTER_COMPANIES_SQL),
+    (Q.search_page_cutoff, Rs.SEARCH_PAGE_CUTOFF_SQL),
+    (Q.fetch_page_summary, Rs.FETCH_PAGE_SUMMARY_SQL),
+    (Q.response_failures, Rs.RESPONSE_FAILURES_SQL),
 ]
 
 
