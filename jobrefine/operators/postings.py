@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobrefine.functions.parse import utc_date
 from jobrefine.functions.text import clean_tags, contains_any, strip_ws, word_set
 from jobrefine.operators.ordered import global_rank
-from jobrefine.operators.refine import with_refine
+from jobrefine.operators.refine import REFINE_CTES_SQL, with_refine
 from jobrefine.operators.warehouse import _check_range, ranked, round_half_up
 from jobrefine.rules import MAX_TOP_N, MAX_TREND_DAYS, TOPIC_KEYWORDS
 
@@ -271,6 +271,34 @@ def approx_salary_quantiles(trusted: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("q")[1].alias("p90")))
 
 
+def quarantine_by_source(raw: DataFrame) -> DataFrame:
+    """Rejected raw rows per landing source and reason, with their share of that source's rows.
+
+    The source label is lineage that normalisation drops, so it is carried
+    through validation for this report; one aggregation counts all rows and
+    every reason per source.
+    """
+    from jobrefine.operators.refine import normalize_records, validate_records
+    v = validate_records(normalize_records(raw, keep=("_source",)))
+    reason = F.col("quarantine_reason")
+    per = v.groupBy(F.col("_source").alias("source")).agg(
+        F.count(F.lit(1)).alias("_all"), *[F.count_if(reason == r).alias(r) for r in REASONS])
+    stacked = per.select("source", "_all", F.explode(F.array(*[
+        F.struct(F.lit(r).alias("quarantine_reason"), F.col(r).alias("rows")) for r in REASONS
+    ])).alias("s"))
+    return stacked.where(F.col("s.rows") > 0).select(
+        "source", F.col("s.quarantine_reason").alias("quarantine_reason"),
+        F.col("s.rows").alias("rows"), (F.col("s.rows") / F.col("_all")).alias("share"))
+
+
+def salary_trend_monthly(trusted: DataFrame) -> DataFrame:
+    """Mean US-dollar minimum salary per country, seniority and posting month."""
+    v = trusted.where(F.col("salary_min_usd").isNotNull() & F.col("posted_date").isNotNull())
+    return v.groupBy("country", "seniority", F.trunc("posted_date", "month").alias("month")).agg(
+        round_half_up(F.avg("salary_min_usd")).alias("avg_min_usd"),
+        F.count(F.lit(1)).alias("job_count"))
+
+
 def approx_daily_postings(validated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct posting ids per country and UTC ingestion day (HyperLogLog++)."""
     from jobrefine.operators.refine import valid_rows
@@ -470,3 +498,19 @@ FROM (SELECT company, regexp_replace(regexp_replace(lower(company), '^{WS_CLASS}
 WHERE folded <> ''
 GROUP BY folded HAVING count(DISTINCT company) >= 2
 """)
+
+# The refine CTEs, with the landing source carried through validation.
+QUARANTINE_BY_SOURCE_SQL = "WITH " + REFINE_CTES_SQL.replace(
+    "lower(_country) AS country,", "lower(_country) AS country, _source,") + """
+SELECT _source AS source, quarantine_reason, count(*) AS rows, count(*) / any_value(n) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY _source) AS n FROM validated_records)
+WHERE quarantine_reason IS NOT NULL
+GROUP BY _source, quarantine_reason
+"""
+
+SALARY_TREND_MONTHLY_SQL = with_refine(f"""
+SELECT country, seniority, CAST(date_trunc('month', posted_date) AS DATE) AS month,
+       {_round2('avg(salary_min_usd)')} AS avg_min_usd, count(*) AS job_count
+FROM trusted_postings WHERE salary_min_usd IS NOT NULL AND posted_date IS NOT NULL
+GROUP BY 1, 2, 3
+""")

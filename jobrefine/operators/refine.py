@@ -33,7 +33,8 @@ def _as_of_date(as_of: dt.datetime | dt.date | None) -> dt.date:
     return as_of
 
 
-def normalize_records(raw: DataFrame, as_of: dt.datetime | dt.date | None = None) -> DataFrame:
+def normalize_records(raw: DataFrame, as_of: dt.datetime | dt.date | None = None,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Map raw records onto the typed common columns.
 
     ``title`` falls back to ``position`` when null or empty; salaries become
@@ -41,7 +42,8 @@ def normalize_records(raw: DataFrame, as_of: dt.datetime | dt.date | None = None
     country (the payload's own ``country`` is ignored); ``ingested_at`` and
     ``posted_date`` are parsed tolerantly.  A frame without a ``posted_date``
     column dates every row at ``as_of``; a null value stays null.  Lineage
-    columns are dropped, so refined rows do not say which source they came from.
+    columns are dropped, so refined rows do not say which source they came from;
+    ``keep`` names raw columns to carry along anyway.
     """
     cols = set(raw.columns)
 
@@ -68,6 +70,7 @@ def normalize_records(raw: DataFrame, as_of: dt.datetime | dt.date | None = None
         posted.alias("posted_date"),
         F.lower(opt("_country")).alias("country"),
         parse_iso_timestamp(opt("_ingested_at")).alias("ingested_at"),
+        *[F.col(c) for c in keep],
     )
 
 

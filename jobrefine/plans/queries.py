@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobrefine import schemas
 from jobrefine.operators import history as H
@@ -376,3 +375,13 @@ def salary_estimate_model(spark, data_dir):
     """Estimated US-dollar minimum salary for every trusted posting."""
     from jobrefine.operators import model as ML
     return ML.salary_estimates(_trusted(spark, data_dir))
+
+
+def quarantine_by_source(spark, data_dir):
+    """Rejected rows per landing source and reason."""
+    return P.quarantine_by_source(raw_records(spark, data_dir))
+
+
+def salary_trend_monthly(spark, data_dir):
+    """Monthly mean US-dollar minimum salary per country and seniority."""
+    return P.salary_trend_monthly(_trusted(spark, data_dir))

@@ -57,6 +57,8 @@ PAIRS = [
     (Q.dim_company_duplicate_names, W.DIM_COMPANY_DUPLICATE_NAMES_SQL),
     (Q.heavy_hitter_companies, W.HEAVY_HITTER_COMPANIES_SQL),
     (Q.search_page_cutoff, Rs.SEARCH_PAGE_CUTOFF_SQL),
+    (Q.quarantine_by_source, P.QUARANTINE_BY_SOURCE_SQL),
+    (Q.salary_trend_monthly, P.SALARY_TREND_MONTHLY_SQL),
     (Q.fetch_page_summary, Rs.FETCH_PAGE_SUMMARY_SQL),
     (Q.response_failures, Rs.RESPONSE_FAILURES_SQL),
 ]
