@@ -25,9 +25,11 @@ def shared_dir(spark: SparkSession) -> str:
     folder is made and set as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="jobrefine-")
@@ -38,3 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder for the outputs of one run."""
     return f"{shared_dir(spark)}/jobrefine/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan branches into several uses of the same rows, so the
+    upstream scan and refine steps run once instead of once per branch.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
