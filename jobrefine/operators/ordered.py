@@ -133,3 +133,19 @@ def next_event(queries: DataFrame, events: DataFrame, keys: Sequence[str], bucke
     cond = [asked[k].eqNullSafe(carry[f"_c_{k}"]) for k in keys] + [asked[BUCKET] == carry["_c_b"]]
     out = asked.join(carry, cond, "left")
     return out.select(*keys, "_t", "_q", F.coalesce("_in", "_carry").alias(name))
+
+
+# Rows of one key beyond which its ordered work is split into time buckets.
+HOT_KEY_ROWS = 200_000
+
+
+def split_hot(df: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Rows of keys with more than ``threshold`` rows, and the rest.
+
+    The key counts are a combined aggregation; the hot key list has at most
+    rows / threshold entries.  Keys compare nulls as equal.
+    """
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
+           .select(*[F.col(k).alias(f"_h_{k}") for k in keys]))
+    cond = [df[k].eqNullSafe(hot[f"_h_{k}"]) for k in keys]
+    return df.join(hot, cond, "left_semi"), df.join(hot, cond, "left_anti")
