@@ -42,6 +42,8 @@ PAIRS = [
     (Q.new_postings_daily, H.NEW_POSTINGS_DAILY_SQL),
     (Q.salary_changes, H.SALARY_CHANGES_SQL),
     (Q.posting_versions, H.POSTING_VERSIONS_SQL),
+    (Q.trusted_backfill, H.TRUSTED_BACKFILL_SQL),
+    (Q.snapshot_diff, H.SNAPSHOT_DIFF_SQL),
     (Q.star_join, W.STAR_JOIN_SQL),
     (Q.list_jobs, W.LIST_JOBS_SQL),
     (Q.list_jobs_filtered, W.LIST_JOBS_FILTERED_SQL),
