@@ -3,6 +3,7 @@
 import pytest
 
 from jobrefine.operators import history as H
+from jobrefine.operators import matching as M
 from jobrefine.operators import postings as P
 from jobrefine.operators import refine as R
 from jobrefine.operators import warehouse as W
@@ -63,6 +64,8 @@ PAIRS = [
     (Q.salary_trend_monthly, P.SALARY_TREND_MONTHLY_SQL),
     (Q.fetch_page_summary, Rs.FETCH_PAGE_SUMMARY_SQL),
     (Q.response_failures, Rs.RESPONSE_FAILURES_SQL),
+    (Q.search_payload_fields, Rs.SEARCH_PAYLOAD_FIELDS_SQL),
+    (Q.cross_source_duplicate_groups, M.CROSS_SOURCE_DUPLICATE_GROUPS_SQL),
 ]
 
 
