@@ -16,6 +16,8 @@ PAIRS = [
     (Q.validate_records, R.VALIDATE_RECORDS_SQL),
     (Q.enrich_postings, R.ENRICH_POSTINGS_SQL),
     (Q.latest_per_key, R.TRUSTED_POSTINGS_SQL),
+    (Q.refine_postings, R.TRUSTED_POSTINGS_SQL),
+    (Q.incremental_refine, R.TRUSTED_POSTINGS_SQL),
     (Q.run_summary, R.RUN_SUMMARY_SQL),
     (Q.salary_stats_usd, P.SALARY_STATS_USD_SQL),
     (Q.salary_stats_trusted, P.SALARY_STATS_TRUSTED_SQL),
