@@ -116,3 +116,17 @@ def test_raw_scan_edges(spark, tmp_path):
     assert corrupt == ['[{"id": "4", "title": "Sr. Eng']
     assert [json.loads(r["company"]) for r in got if r["id"] == "3"] == [{"display_name": "Acme"}]
     assert os.path.exists(tree / "a.json")
+
+
+def test_rerun_of_a_day_replaces_its_raw_files(spark, tmp_path):
+    from jobrefine.plans.daily_job import land_responses
+    raw_dir = str(tmp_path / "raw")
+    first = responses(spark, [{"page": 1, "body": page(3)}])
+    land_responses(first, raw_dir)
+    assert read_raw(spark, raw_dir).count() == 3
+    # The same fetch day captured again, now failing: it lands nothing.
+    again = responses(spark, [{"page": 1, "status": 500, "body": "{}"},
+                              {"country": "gb", "page": 1, "body": page(2)}])
+    land_responses(again, raw_dir)
+    got = read_raw(spark, raw_dir).collect()
+    assert sorted((r["_country"], r["id"]) for r in got) == [("gb", "0"), ("gb", "1")]
