@@ -156,3 +156,15 @@ def test_plan_has_one_shuffle_for_latest_per_key(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_quarantine_by_source_laws(spark):
+    from jobrefine.operators import postings as P
+    rows = [{"_source": s, "title": t, "_country": c}
+            for s in ("search_api", "board_api") for t in (None, "Data Engineer") for c in ("us", "de")]
+    df = raw(spark, *rows)
+    got = P.quarantine_by_source(df).collect()
+    v = R.validate_records(R.normalize_records(df))
+    assert sum(r["rows"] for r in got) == v.where("quarantine_reason IS NOT NULL").count()
+    for source in ("search_api", "board_api"):
+        assert sum(r["share"] for r in got if r["source"] == source) <= 1.0
