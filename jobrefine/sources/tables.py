@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,8 +22,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test session, a fresh local
-    folder is made and set as the checkpoint folder.
+    A session within one process may name none; it then gets a fresh local
+    folder.  On a cluster, where executors can't see each other's disks, a
+    missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -32,8 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="jobrefine-")
-    spark.sparkContext.setCheckpointDir(local)
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="jobrefine-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
@@ -43,10 +46,12 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a table in the shared folder and read it from there.
 
     Used where a plan branches into several uses of the same rows, so the
-    upstream scan and refine steps run once instead of once per branch.
+    upstream scan and refine steps run once instead of once per branch.  The
+    table outlives lost executors.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    path = run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
