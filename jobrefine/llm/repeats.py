@@ -153,15 +153,15 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     first = F.min(F.struct("doc_id", "start", "size")).alias("first")
     contents = materialize(marks.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), first)
                            .select("anchor", "content", "copies", "first.*"))
-    copied = contents.where("copies > 1").select("anchor", "content")
-    whole = marks.join(copied, ["anchor", "content"], "left_semi")
+    whole = marks.drop("anchor").join(contents.where("copies > 1").select("content"), "content", "left_semi")
     whole = whole.select("doc_id", F.col("start").cast("long"), (F.col("start") + F.col("size")).cast("long").alias("end"))
 
     kinds_of = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     differing = contents.join(kinds_of, "anchor").withColumn("parts", F.ceil(F.col("kinds") / PART_ROWS))
     differing = differing.withColumn("part", F.pmod(F.xxhash64("content"), F.col("parts")))
     per_doc = differing.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size", "part", "parts")).alias("all"))
-    texts = source.withColumn("raw", F.col("text").cast("binary")).join(per_doc, "doc_id")
+    texts = source.where(F.octet_length("text") >= length).withColumn("raw", F.col("text").cast("binary"))
+    texts = texts.join(per_doc, "doc_id")
     pieces = texts.select("doc_id", "raw", F.explode("all").alias("one")).select(
         "doc_id", F.col("one.start").cast("long").alias("start"), "one.anchor", "one.part", "one.parts",
         F.substring("raw", F.col("one.start") + 1, F.col("one.size")).alias("piece"))
