@@ -299,13 +299,17 @@ def salary_trend_monthly(trusted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("job_count"))
 
 
-def approx_daily_postings(validated: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct posting ids per country and UTC ingestion day (HyperLogLog++)."""
+def approx_daily_postings(validated: DataFrame, log_entries: int = 16) -> DataFrame:
+    """Estimated distinct posting ids per country and UTC ingestion day.
+
+    A theta sketch keeps two to the ``log_entries`` hashes per group; up to that many
+    ids are counted exactly, and more with an error well below 1 %.
+    """
     from jobrefine.operators.refine import valid_rows
     v = valid_rows(validated).where(F.col("ingested_at").isNotNull() & F.col("id").isNotNull()
                                     & (F.col("id") != F.lit("")))
     return (v.groupBy("country", utc_date(F.col("ingested_at")).alias("ingest_date"))
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("postings_estimate")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("id", log_entries)).cast("double").alias("postings_estimate")))
 
 
 # Reference SQL (DuckDB) for the reports above, over the view ``raw_records``.

@@ -71,7 +71,8 @@ def incremental_refine(spark: SparkSession, raw: DataFrame, store_dir: str, quar
         "_batch", batch_label(F.col("ingested_at")))
     staged = f"{store_dir}/_staged"
     validated.write.mode("overwrite").partitionBy("_batch").parquet(staged)
-    validated = spark.read.parquet(staged)
+    # Folder names that look like dates are read back as dates; progress is kept as text.
+    validated = spark.read.parquet(staged).withColumn("_batch", F.col("_batch").cast("string"))
     labels = sorted(r["_batch"] for r in validated.select("_batch").distinct().collect())
     labels = [b for b in labels if b != NULL_BATCH] + ([NULL_BATCH] if NULL_BATCH in labels else [])
     progress = f"{store_dir}/_progress"

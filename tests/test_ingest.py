@@ -130,3 +130,15 @@ def test_rerun_of_a_day_replaces_its_raw_files(spark, tmp_path):
     land_responses(again, raw_dir)
     got = read_raw(spark, raw_dir).collect()
     assert sorted((r["_country"], r["id"]) for r in got) == [("gb", "0"), ("gb", "1")]
+
+
+def test_damaged_lines_and_files_keep_every_record(spark, tmp_path):
+    """The damaged text is made up for the test."""
+    (tmp_path / "lines.json").write_text('{"id":"1"}\n[broken\n{"id":"2"}\n{"id":"3"}\n')
+    (tmp_path / "first.json").write_text('[{"id": "x\n{"id":"4"}\n')
+    (tmp_path / "cut.json").write_text('{\n  "id": "5",\n  "title": "a\n')
+    (tmp_path / "array.json").write_text('[\n{"id":"6"},\n{"id":"7"}\n]\n')
+    got = read_raw(spark, str(tmp_path)).collect()
+    assert sorted(r["id"] for r in got if r["id"]) == ["1", "2", "3", "4", "6", "7"]
+    damaged = sorted(r["_corrupt_record"].strip() for r in got if r["_corrupt_record"])
+    assert damaged == ['[broken', '[{"id": "x', '{\n  "id": "5",\n  "title": "a']

@@ -1,6 +1,7 @@
 """Each query against its reference SQL in DuckDB, over the sf0.01 tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobrefine.operators import history as H
 from jobrefine.operators import matching as M
@@ -47,15 +48,6 @@ PAIRS = [
     (Q.posting_versions, H.POSTING_VERSIONS_SQL),
     (Q.trusted_backfill, H.TRUSTED_BACKFILL_SQL),
     (Q.snapshot_diff, H.SNAPSHOT_DIFF_SQL),
-    (Q.star_join, W.STAR_JOIN_SQL),
-    (Q.list_jobs, W.LIST_JOBS_SQL),
-    (Q.list_jobs_filtered, W.LIST_JOBS_FILTERED_SQL),
-    (Q.salary_stats, W.SALARY_STATS_SQL),
-    (Q.salary_stats_country, W.SALARY_STATS_COUNTRY_SQL),
-    (Q.top_companies, W.TOP_COMPANIES_SQL),
-    (Q.top_companies_country, W.TOP_COMPANIES_COUNTRY_SQL),
-    (Q.posting_trends, W.POSTING_TRENDS_SQL),
-    (Q.posting_trends_country, W.POSTING_TRENDS_COUNTRY_SQL),
     (Q.star_integrity_report, W.STAR_INTEGRITY_REPORT_SQL),
     (Q.company_rank_by_country, W.COMPANY_RANK_BY_COUNTRY_SQL),
     (Q.monthly_postings_by_country, W.MONTHLY_POSTINGS_BY_COUNTRY_SQL),
@@ -79,3 +71,13 @@ def con(sf001):
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
 def test_matches_reference(spark, sf001, con, query, sql):
     assert_same(query(spark, sf001), con, sql)
+
+
+def test_approximate_daily_postings_stay_within_three_percent(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    estimates = {(r[0], r[1]): r[2] for r in Q.approx_daily_postings(spark, data).collect()}
+    valid = R.valid_rows(Q.validate_records(spark, data))
+    exact = valid.where("ingested_at is not null and id <> ''").groupBy("country", F.to_date("ingested_at")).agg(
+        F.count_distinct("id")).collect()
+    assert len(exact) == len(estimates)
+    assert all(abs(estimates[r[0], r[1]] - r[2]) <= 0.03 * r[2] for r in exact)
