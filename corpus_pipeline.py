@@ -11,16 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from jobrefine.llm import bpe, decontaminate, quality, repeats, simhash
-from jobrefine.sources.tables import materialize, read_table
+from jobrefine.llm.sampling import read_documents, small_batches
+from jobrefine.sources.tables import materialize
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
+    small_batches(spark, bpe.SLICE_ROWS)
     return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -35,7 +38,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the document table of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

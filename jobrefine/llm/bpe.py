@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobrefine.sources.tables import read_table
+from jobrefine.llm.sampling import read_documents
 
 #: Splits text into the words that merges never cross.  ``\s`` is spelled out as
 #: Unicode white space, which the regex module widens by four control characters.
@@ -301,4 +301,4 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token digests of every document, with the byte-level vocabulary in ``TOKENIZER_DIR``."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_digests(read_table(spark, data_dir, "documents"), path)
+    return token_digests(read_documents(spark, data_dir, SLICE_ROWS), path)

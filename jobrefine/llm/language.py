@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobrefine.llm.sampling import fold, labelled_sample
-from jobrefine.sources.tables import read_table
+from jobrefine.llm.sampling import fold, labelled_sample, read_documents
 
 #: Labelled documents the model is fitted on, at most; subword buckets; embedding width.
 SAMPLE_ROWS = 2000
@@ -141,7 +140,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; a fifth of the ids never teaches the model."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     labels = docs.where(fold("doc_id", 5) != 0).select("doc_id", F.col("lang").alias("label"))
     found = identify(docs, train(docs, labels))
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score", "accepted")

@@ -17,18 +17,19 @@ are scored one by one; other columns of the input are ignored.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobrefine.llm.sampling import fold
-from jobrefine.sources.tables import materialize, read_table
+from jobrefine.llm.sampling import fold, read_documents
+from jobrefine.sources.tables import materialize
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: No word holds white space, so this can stand for the end of a text.
@@ -44,7 +45,8 @@ ROWS = 3 * PAIRS + WORD_ROWS
 #: Passes over the training texts; each learns from every n-th token of all of them.
 PASSES = 2
 EVERY = 16
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
+PACKED = "block long, words binary, counts binary, docs array<long>, teaches binary, sizes binary, ids binary"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -66,13 +68,17 @@ class MaxEntModel:
         known = self.frequent.get(word)
         return FREQUENT + crc32(word[:2]) % (CLASSES - FREQUENT) if known is None else known
 
-    def features(self, classes: np.ndarray, hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Weight rows for each token from the tokens before it; ``place`` counts from 0 in each text."""
+    def describe(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Class and hash of each word."""
+        return (np.fromiter(map(self.word_class, words), np.int64, len(words)),
+                np.fromiter(map(crc32, words), np.int64, len(words)))
+
+    def features(self, classes: np.ndarray, hashes: np.ndarray, place: np.ndarray, use: np.ndarray) -> np.ndarray:
+        """Weight rows for the tokens at ``use``, from the tokens before them; ``place`` counts from 0 in each text."""
         end_class, end_hash = self.word_class(END), crc32(END)
 
         def back(values: np.ndarray, steps: int, start: int) -> np.ndarray:
-            moved = np.concatenate([np.full(min(steps, len(values)), start, values.dtype), values[:-steps]])
-            return np.where(place >= steps, moved, start)
+            return np.where(place[use] >= steps, values[use - steps], start)
 
         c1, c2, c3, c4, c5 = (back(classes, n, end_class) for n in range(1, 6))
         w1, w2 = back(hashes, 1, end_hash), back(hashes, 2, end_hash) * 31 + 7
@@ -98,46 +104,95 @@ def _places(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def block_words(docs: DataFrame, blocks: int) -> DataFrame:
-    """``block``, ``word`` and ``total``, its count in all training texts, for the words of each block.
+def pack(docs: DataFrame) -> DataFrame:
+    """Blocks of about ``BLOCK_BYTES`` of text, each with its distinct words and its texts as word numbers.
 
-    ``docs`` has ``block``, ``text`` and ``teaches``.  ``once`` is true in one row of each word.
+    ``docs`` has ``doc_id``, ``text`` and ``teaches``.  ``counts`` says how often each word
+    occurs in the block's training texts.  Word 0 is the end token.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        number: dict[bytes, int] = {}
+        ids: list[np.ndarray] = []
+        docs: list[tuple[int, bool]] = []
+        size = 0
+
+        def block(n: int) -> pa.RecordBatch:
+            sizes = np.array([len(x) for x in ids], np.int32)
+            all_ids = np.concatenate(ids)
+            teaches = np.array([d[1] for d in docs], bool)
+            counts = np.bincount(all_ids[np.repeat(teaches, sizes)], minlength=len(number)).astype(np.int32)
+            words = zstandard.compress(b" ".join(list(number)[1:]), 1)
+            packed_ids = zstandard.compress(all_ids.tobytes(), 1)
+            values = [part + n, words, counts, [d[0] for d in docs], teaches, sizes, packed_ids]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([v.tobytes() if isinstance(v, np.ndarray) else v], kind)
+                 for v, kind in zip(values, (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()),
+                                             pa.binary(), pa.binary(), pa.binary()), strict=True)],
+                [f.split()[0] for f in PACKED.split(", ")])
+
+        n = 0
+        for batch in batches:
+            for doc, text, teaches in zip(batch.column(0).to_pylist(), batch.column(1),
+                                          batch.column(2).to_pylist(), strict=True):
+                words = tokens(text.as_py())
+                if not docs:
+                    number = {END: 0}
+                for w in set(words).difference(number):
+                    number[w] = len(number)
+                ids.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+                docs.append((doc, teaches))
+                size += sum(map(len, words)) + len(words)
+                if size >= BLOCK_BYTES:
+                    yield block(n)
+                    ids, docs, size, n = [], [], 0, n + 1
+        if docs:
+            yield block(n)
+
+    return docs.select("doc_id", "text", "teaches").mapInArrow(build, PACKED)
+
+
+def _words(packed: bytes) -> list[bytes]:
+    return [END, *zstandard.decompress(packed).split()]
+
+
+def _ids(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.int32)
+
+
+def block_counts(packed: DataFrame) -> DataFrame:
+    """``block``, ``at``, ``word`` and ``n`` for every distinct word of every block."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
-            for block, text, teaches in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                counts = found[block]
-                for word in tokens(text):
-                    counts[word] += teaches
-            for block, counts in found.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(counts), block, np.int64)), pa.array(counts.keys(), pa.binary()),
-                     pa.array(counts.values(), pa.int64())], ["block", "word", "n"])
-
-    rows = docs.select("block", "text", F.col("teaches").cast("int"))
-    rows = rows.mapInArrow(count, "block long, word binary, n long").groupBy("word", "block").agg(F.sum("n").alias("n"))
-    totals = rows.groupBy("word").agg(F.sum("n").alias("total"), F.min("block").alias("first"))
-    return rows.join(totals, "word").select("block", "word", "total", (F.col("block") == F.col("first")).alias("once"))
-
-
-def _pass(docs: DataFrame, model: MaxEntModel, number: int) -> MaxEntModel:
+            for block, joined, counts in zip(*batch.columns, strict=True):
+                words = _words(joined.as_py())
+                for first in range(0, len(words), 50_000):
+                    part = words[first:first + 50_000]
+                    n = np.frombuffer(counts.as_py(), np.int32)[first:first + 50_000]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(part), block.as_py())), pa.array(np.arange(first, first + len(part), dtype=np.int32)),
+                         pa.array(part, pa.binary()), pa.array(n.astype(np.int64))], ["block", "at", "word", "n"])
+
+    return packed.select("block", "words", "counts").mapInArrow(spread, "block long, at int, word binary, n long")
+
+
+def _pass(packed: DataFrame, model: MaxEntModel, number: int) -> MaxEntModel:
     """One round of gradient steps in every task, and the weighted average of what they learned."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = packed.sparkSession.sparkContext.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
         own = MaxEntModel(start.frequent, start.class_tokens, start.class_words, start.weights.copy(), start.bias)
         seen, squares = np.zeros(ROWS, np.float32), np.full(ROWS, 25, np.float32)
         for batch in batches:
-            for first in range(0, batch.num_rows, 64):
-                texts = [tokens(t) for t in batch.column(0).slice(first, 64).to_pylist()]
-                words = [w for t in texts for w in t]
-                classes = np.fromiter(map(own.word_class, words), np.int64, len(words))
-                hashes = np.fromiter(map(crc32, words), np.int64, len(words))
-                rows = own.features(classes, hashes, _places(np.array([len(t) for t in texts])))
-                _step(own, rows[number::EVERY], classes[number::EVERY], seen, squares)
+            for joined, teaches, sizes, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                classes, hashes = own.describe(_words(joined))
+                sizes, ids = np.frombuffer(sizes, np.int32), _ids(ids)
+                use = np.flatnonzero(np.repeat(np.frombuffer(teaches, bool), sizes))[number::EVERY]
+                rows = own.features(classes[ids], hashes[ids], _places(sizes), use)
+                _step(own, rows, classes[ids[use]], seen, squares)
         change = (own.weights - start.weights) * seen[:, None]
         yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()]), pa.array([seen.tobytes()])], ["change", "seen"])
 
@@ -150,7 +205,8 @@ def _pass(docs: DataFrame, model: MaxEntModel, number: int) -> MaxEntModel:
         yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()]), pa.array([seen.tobytes()])], ["change", "seen"])
 
     kinds = "change binary, seen binary"
-    sums = docs.where("teaches").select("text").mapInArrow(learn, kinds).repartition(8).mapInArrow(add, kinds).collect()
+    texts = packed.select("words", "teaches", "sizes", "ids")
+    sums = texts.mapInArrow(learn, kinds).repartition(8).mapInArrow(add, kinds).collect()
     change = sum(np.frombuffer(r["change"], np.float32) for r in sums).reshape(ROWS, CLASSES)
     seen = sum(np.frombuffer(r["seen"], np.float32) for r in sums)
     weights = model.weights + change / np.maximum(seen, 1)[:, None]
@@ -174,12 +230,11 @@ def _step(model: MaxEntModel, rows: np.ndarray, target: np.ndarray, seen: np.nda
 
 def _prepare(words: DataFrame) -> MaxEntModel:
     """Choose the frequent tokens and measure the classes; ``words`` has one row per word."""
-    known = words.where("total > 0")
-    top = known.where(F.col("word") != F.lit(END)).orderBy(F.desc("total"), "word").limit(FREQUENT - 1).collect()
+    top = words.where(F.col("word") != F.lit(END)).orderBy(F.desc("total"), "word").limit(FREQUENT - 1).collect()
     frequent = {END: 0} | {bytes(r["word"]): n + 1 for n, r in enumerate(top)}
     named = words.sparkSession.createDataFrame(list(frequent.items()), "word binary, own int")
     by_start = F.lit(FREQUENT) + F.crc32(F.substring("word", 1, 2)) % (CLASSES - FREQUENT)
-    sizes = known.join(F.broadcast(named), "word", "left").groupBy(F.coalesce("own", by_start).alias("class")).agg(
+    sizes = words.join(F.broadcast(named), "word", "left").groupBy(F.coalesce("own", by_start).alias("class")).agg(
         F.sum("total").alias("tokens"), F.count(F.lit(1)).alias("words")).collect()
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for r in sizes:
@@ -188,32 +243,26 @@ def _prepare(words: DataFrame) -> MaxEntModel:
     return MaxEntModel(frequent, class_tokens, class_words, bias=np.log(share).astype(np.float32))
 
 
-def _score_block(docs: pa.Table, words: pa.Table, model: MaxEntModel, all_tokens: int, all_words: int) -> pa.Table:
+def _score_block(block: pa.Table, totals: pa.Table, model: MaxEntModel, all_tokens: int, all_words: int) -> pa.Table:
     """Scores of one block of documents, from the counts of its words."""
-    names = words["word"].to_pylist()
-    number = {w: n for n, w in enumerate(names)}
-    counts = words["total"].to_numpy()
-    classes = np.fromiter(map(model.word_class, names), np.int64, len(names))
-    hashes = np.fromiter(map(crc32, names), np.int64, len(names))
+    row = block.to_pylist()[0]
+    counts = np.empty(totals.num_rows, np.int64)
+    counts[totals["at"].to_numpy()] = totals["total"].to_numpy()
+    classes, hashes = model.describe(_words(row["words"]))
     within = model.log_words(classes, counts)
     base = np.log10((counts + SMOOTHING) / (all_tokens + SMOOTHING * (all_words + 1)))
-    result = []
-    for first in range(0, docs.num_rows, 64):
-        texts = [tokens(t) for t in docs["text"].slice(first, 64).to_pylist()]
-        sizes = np.array([len(t) for t in texts])
-        ids = np.fromiter((number[w] for t in texts for w in t), np.int64, sizes.sum())
-        rows = model.features(classes[ids], hashes[ids], _places(sizes))
-        log = within[ids]
-        for at in range(0, len(ids), 8192):
-            part = slice(at, at + 8192)
-            log[part] += model.log_classes(rows[part])[np.arange(len(ids[part])), classes[ids[part]]]
-        begins = np.cumsum(sizes) - sizes
-        sums = [np.add.reduceat(x, begins) for x in (counts[ids] > 0, base[ids], log / np.log(10))]
-        result.append(np.stack([sizes, *sums]))
-    sizes, known, base_score, score = np.concatenate(result, axis=1)
+    sizes, ids = np.frombuffer(row["sizes"], np.int32), _ids(row["ids"])
+    place, log = _places(sizes), within[ids]
+    classes, hashes = classes[ids], hashes[ids]
+    for first in range(0, len(ids), 8192):
+        use = np.arange(first, min(first + 8192, len(ids)))
+        rows = model.features(classes, hashes, place, use)
+        log[use] += model.log_classes(rows)[np.arange(len(use)), classes[use]]
+    begins = np.cumsum(sizes) - sizes
+    known, base_score, score = (np.add.reduceat(x, begins) for x in ((counts > 0)[ids].astype(np.int64), base[ids], log / np.log(10)))
     return pa.table({
-        "doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": sizes.astype(np.int64),
-        "n_known": known.astype(np.int64), "base_score": base_score, "score": score})
+        "doc_id": pa.array(row["docs"], pa.int64()), "held_out": ~np.frombuffer(row["teaches"], bool),
+        "n_tokens": sizes.astype(np.int64), "n_known": known, "base_score": base_score, "score": score})
 
 
 def score_texts(docs: DataFrame, teaches: Column) -> DataFrame:
@@ -223,23 +272,23 @@ def score_texts(docs: DataFrame, teaches: Column) -> DataFrame:
     ``train_tokens``, ``base_score`` (smoothed word frequencies alone) and ``score``, both
     log10 probabilities.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("long")
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", teaches.alias("teaches"), block.alias("block"))
-    words = materialize(block_words(source, blocks))
-    once = words.where("once")
-    all_tokens, all_words = once.where("total > 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
-    model = _prepare(once)
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                         F.coalesce(teaches, F.lit(False)).alias("teaches"))
+    packed = materialize(pack(source))
+    words = block_counts(packed)
+    totals = materialize(words.groupBy("word").agg(F.sum("n").alias("total")))
+    seen = totals.where("total > 0")
+    all_tokens, all_words = seen.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
+    model = _prepare(seen)
     for number in range(PASSES):
-        model = _pass(source, model, number * EVERY // PASSES)
+        model = _pass(packed, model, number * EVERY // PASSES)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(docs: pa.Table, words: pa.Table) -> pa.Table:
-        return _score_block(docs, words, shared.value, all_tokens, all_words)
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
+        return _score_block(block, totals, shared.value, all_tokens, all_words)
 
-    texts = source.select("block", "doc_id", "text", (~F.col("teaches")).alias("held_out"))
-    scored = texts.groupBy("block").cogroup(words.select("block", "word", "total").groupBy("block")).applyInArrow(
+    counts = words.select("block", "at", "word").join(totals, "word").select("block", "at", "total")
+    scored = packed.drop("counts").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known",
                          F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
@@ -247,4 +296,4 @@ def score_texts(docs: DataFrame, teaches: Column) -> DataFrame:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents; a tenth of the ids never teaches the model."""
-    return score_texts(read_table(spark, data_dir, "documents"), fold("doc_id", 10) != 0)
+    return score_texts(read_documents(spark, data_dir), fold("doc_id", 10) != 0)

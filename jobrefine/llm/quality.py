@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobrefine.llm.sampling import fold, labelled_sample
+from jobrefine.llm.sampling import fold, labelled_sample, read_documents, small_batches
 from jobrefine.sources.tables import read_table
 
 #: Labelled documents the model is fitted on, at most; word buckets; rank of the pair weights.
@@ -134,7 +134,7 @@ def drop_poor_documents(docs: DataFrame, labels: DataFrame, accept: float = ACCE
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids never teaches the model."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = train(docs, _teaching_labels(spark, data_dir))
     scored = docs.select("doc_id", quality_score(model, docs["text"], spark).alias("score"))
     return scored.select(
@@ -147,4 +147,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without those that the classifier rejects."""
+    small_batches(spark)
     return drop_poor_documents(docs, _teaching_labels(spark, data_dir))

@@ -31,8 +31,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobrefine.llm.sampling import read_documents, small_batches
 from jobrefine.llm.suffix_array import common_prefixes, suffix_array
-from jobrefine.sources.tables import materialize, read_table
+from jobrefine.sources.tables import materialize
 
 #: Bytes of the runs that anchors are chosen from.
 ANCHOR = 32
@@ -230,7 +231,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing repeated strings of 400 bytes leaves of every document."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    cut = remove_repeats(read_documents(spark, data_dir))
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
@@ -238,4 +239,5 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeats_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without strings of 400 bytes that occur elsewhere too."""
+    small_batches(spark)
     return without_repeats(docs)

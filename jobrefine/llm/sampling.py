@@ -1,10 +1,26 @@
-"""Held-out folds and bounded samples of labelled rows for fitting small models."""
+"""Reading documents for Python tasks; held-out folds and bounded samples of labelled rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobrefine.sources.tables import read_table
+
+#: Rows that Spark hands to a Python task at once.  Texts are long, and by default it hands over 10,000.
+BATCH_ROWS = 500
+
+
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
+    """Bound the memory of Python tasks over texts, for the rest of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
+def read_documents(spark: SparkSession, data_dir: str, rows: int = BATCH_ROWS) -> DataFrame:
+    """The document table, for work in Python tasks that get ``rows`` documents at once."""
+    small_batches(spark, rows)
+    return read_table(spark, data_dir, "documents")
+
 
 def fold(key: str, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1`` for a document id."""

@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobrefine.llm.sampling import read_documents
 from jobrefine.operators.components import connected_components
-from jobrefine.sources.tables import materialize, read_table
+from jobrefine.sources.tables import materialize
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SEED = 42
@@ -196,4 +197,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, three bits apart."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_documents(spark, data_dir))
