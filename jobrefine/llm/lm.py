@@ -193,15 +193,16 @@ def _pass(packed: DataFrame, model: MaxEntModel, number: int) -> MaxEntModel:
                 use = np.flatnonzero(np.repeat(np.frombuffer(teaches, bool), sizes))[number::EVERY]
                 rows = own.features(classes[ids], hashes[ids], _places(sizes), use)
                 _step(own, rows, classes[ids[use]], seen, squares)
-        change = (own.weights - start.weights) * seen[:, None]
+        change = (own.weights - start.weights).astype(np.float16)  # Half precision is plenty for a step.
         yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()]), pa.array([seen.tobytes()])], ["change", "seen"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         change, seen = np.zeros(ROWS * CLASSES, np.float32), np.zeros(ROWS, np.float32)
         for batch in batches:
             for one, often in zip(*batch.columns, strict=True):
-                change += np.frombuffer(one.as_py(), np.float32)
-                seen += np.frombuffer(often.as_py(), np.float32)
+                weight = np.frombuffer(often.as_py(), np.float32)
+                change += (np.frombuffer(one.as_py(), np.float16).reshape(ROWS, CLASSES) * weight[:, None]).ravel()
+                seen += weight
         yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()]), pa.array([seen.tobytes()])], ["change", "seen"])
 
     kinds = "change binary, seen binary"
