@@ -46,6 +46,8 @@ ROWS = 3 * PAIRS + WORD_ROWS
 PASSES = 2
 EVERY = 16
 BLOCK_BYTES = 6_000_000
+#: Tokens per batch of scoring; their class scores fit a processor's cache.
+SCORED_AT_ONCE = 2048
 PACKED = "block long, words binary, counts binary, docs array<long>, teaches binary, sizes binary, ids binary"
 
 
@@ -86,13 +88,27 @@ class MaxEntModel:
         return np.stack([c1 * CLASSES + c2, PAIRS + c2 * CLASSES + c3, 2 * PAIRS + c4 * CLASSES + c5,
                          words + w1 % WORD_ROWS, words + w2 % WORD_ROWS], axis=1)
 
-    def log_classes(self, rows: np.ndarray) -> np.ndarray:
-        """Natural log probability of every class, for each row of features."""
-        z = self.weights[rows[:, 0]] + self.bias
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
+        """Summed weights of every class, for each row of features; the highest is 0."""
+        z = self.weights.take(rows[:, 0], axis=0)
         for n in range(1, rows.shape[1]):
-            z += self.weights[rows[:, n]]
+            z += self.weights.take(rows[:, n], axis=0)
+        z += self.bias
         z -= z.max(axis=1, keepdims=True)
-        return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        return z
+
+    def class_shares(self, rows: np.ndarray) -> np.ndarray:
+        """Probability of every class, for each row of features."""
+        z = self._scores(rows)
+        np.exp(z, out=z)
+        z /= z.sum(axis=1, keepdims=True)
+        return z
+
+    def log_class(self, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Natural log probability of one class for each row of features."""
+        z = self._scores(rows)
+        own = z[np.arange(len(z)), classes]
+        return own - np.log(np.exp(z, out=z).sum(axis=1))
 
     def log_words(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Natural log share of words in their classes."""
@@ -218,7 +234,7 @@ def _step(model: MaxEntModel, rows: np.ndarray, target: np.ndarray, seen: np.nda
     """Gradient steps on small batches, shorter for features that have moved much."""
     for first in range(0, len(rows), 1024):
         batch, classes = rows[first:first + 1024], target[first:first + 1024]
-        error = np.exp(model.log_classes(batch))
+        error = model.class_shares(batch)
         error[np.arange(len(batch)), classes] -= 1
         flat = batch.T.ravel()
         order = np.argsort(flat, kind="stable")
@@ -255,10 +271,9 @@ def _score_block(block: pa.Table, totals: pa.Table, model: MaxEntModel, all_toke
     sizes, ids = np.frombuffer(row["sizes"], np.int32), _ids(row["ids"])
     place, log = _places(sizes), within[ids]
     classes, hashes = classes[ids], hashes[ids]
-    for first in range(0, len(ids), 8192):
-        use = np.arange(first, min(first + 8192, len(ids)))
-        rows = model.features(classes, hashes, place, use)
-        log[use] += model.log_classes(rows)[np.arange(len(use)), classes[use]]
+    for first in range(0, len(ids), SCORED_AT_ONCE):
+        use = np.arange(first, min(first + SCORED_AT_ONCE, len(ids)))
+        log[use] += model.log_class(model.features(classes, hashes, place, use), classes[use])
     begins = np.cumsum(sizes) - sizes
     known, base_score, score = (np.add.reduceat(x, begins) for x in ((counts > 0)[ids].astype(np.int64), base[ids], log / np.log(10)))
     return pa.table({
