@@ -152,16 +152,20 @@ def enrich_postings(valid: DataFrame, rules: RefineRules = DEFAULT_RULES,
 
 # Columns that break ties between rows of one key with the same newest time,
 # so a run gives the same rows whatever the input order or partitioning.
-TIE_BREAK = ["title", "company", "location", "salary_min", "salary_max",
-             "posted_date", "url", "description", "tags"]
+TIE_BREAK = ["title", "company", "location", "salary_min", "salary_max", "posted_date", "_rest"]
 
 
-def latest_per_key(
-    df: DataFrame,
-    keys: Sequence[str] = ("id", "country"),
-    order_col: str = "ingested_at",
-    tie_break: Sequence[str] | None = None,
-) -> DataFrame:
+def with_tie_break(df: DataFrame) -> DataFrame:
+    """Add ``_rest``, a hash of the long columns, which stands for them in ``TIE_BREAK``.
+
+    It is taken before rows are shuffled, so that a report which reads none of
+    the long columns does not move them.
+    """
+    tags = F.array_join("tags", "\n", "\t")
+    return df.withColumn("_rest", F.xxhash64("url", F.lit(0), "description", F.lit(0), tags))
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id", "country")) -> DataFrame:
     """Keep the newest row per key; null times rank below every time.
 
     Keys compare nulls as equal, so all null ids of one country collapse to one
@@ -169,11 +173,11 @@ def latest_per_key(
     top-1 on the map side (one row per key and map partition) before the single
     shuffle on the key, so a hot key is reduced before it moves.
     """
-    ties = [c for c in (tie_break if tie_break is not None else TIE_BREAK) if c in df.columns]
     w = Window.partitionBy(*keys).orderBy(
-        F.col(order_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in ties]
+        F.col("ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in TIE_BREAK]
     )
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    numbered = with_tie_break(df).withColumn("_rn", F.row_number().over(w))
+    return numbered.where(F.col("_rn") == 1).drop("_rn", "_rest")
 
 
 def trusted_postings(raw: DataFrame, rules: RefineRules = DEFAULT_RULES,

@@ -45,7 +45,7 @@ def merge_batches(stored: DataFrame, batch_valid: DataFrame) -> DataFrame:
     ties = [F.col(c).asc_nulls_first() for c in R.TIE_BREAK]
     w = Window.partitionBy(*KEY).orderBy(F.col("ingested_at").desc_nulls_last(),
                                          F.col("_order").asc(), *ties)
-    best = tagged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    best = R.with_tie_break(tagged).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return best.select(*schemas.TRUSTED_COLUMNS)
 
 

@@ -23,7 +23,7 @@ from jobrefine.plans import daily_job as DJ
 from jobrefine.plans import incremental_job as IJ
 from jobrefine.plans import refine_job as J
 from jobrefine.sources import responses as Rs
-from jobrefine.sources.tables import read_table, run_dir, use_utc
+from jobrefine.sources.tables import materialize, read_table, run_dir, use_utc
 
 # Run time of a refine run, in UTC.
 AS_OF = dt.datetime(2027, 1, 1, 9, 0, tzinfo=dt.timezone.utc)
@@ -84,7 +84,7 @@ def refine_postings(spark, data_dir):
 
 def build_star(spark, data_dir):
     """Refine, load the star into a fresh folder, and return its join."""
-    paths = J.load_star(_trusted(spark, data_dir), run_dir(spark, "star"))
+    paths = J.load_star(materialize(_trusted(spark, data_dir)), run_dir(spark, "star"))
     t = J.read_star(spark, paths)
     return S.star_rows(t["fact_job_postings"], t["dim_company"], t["dim_location"], t["dim_date"])
 

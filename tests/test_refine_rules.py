@@ -158,6 +158,17 @@ def test_plan_has_one_shuffle_for_latest_per_key(spark):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_report_shuffles_no_long_columns(spark):
+    from jobrefine.operators import postings as P
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        P.remote_share_by_country(trusted(spark, {"id": "a"})).explain("formatted")
+    moved = [part for part in buf.getvalue().split("\n\n") if ") Exchange" in part and "Input [" in part]
+    assert moved
+    for part in moved:
+        assert not any(f"{c}#" in part for c in ("description", "url", "tags")), part
+
+
 def test_quarantine_by_source_laws(spark):
     from jobrefine.operators import postings as P
     rows = [{"_source": s, "title": t, "_country": c}
