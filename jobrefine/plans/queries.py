@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobrefine import schemas
 from jobrefine.operators import history as H
@@ -344,11 +345,17 @@ def search_payload_fields(spark, data_dir):
 
 
 def search_ingest(spark, data_dir):
-    return Rs.search_ingest(_responses(spark, data_dir))
+    """Land the captured search pages as raw files, report per fetch, and return the records."""
+    pages = _responses(spark, data_dir).where(F.col("source") == "search")
+    DJ.ingest(pages, f"{run_dir(spark, 'search-ingest')}/raw")
+    return Rs.search_ingest(pages)
 
 
 def board_ingest(spark, data_dir):
-    return Rs.board_ingest(_responses(spark, data_dir))
+    """Land the captured board responses as raw files, report per run date, and return the records."""
+    calls = _responses(spark, data_dir).where(F.col("source").isin("board_api", "board_html"))
+    DJ.ingest(calls, f"{run_dir(spark, 'board-ingest')}/raw")
+    return Rs.board_ingest(calls)
 
 
 # Jobs ---------------------------------------------------------------------------

@@ -132,6 +132,18 @@ def test_rerun_of_a_day_replaces_its_raw_files(spark, tmp_path):
     assert sorted((r["_country"], r["id"]) for r in got) == [("gb", "0"), ("gb", "1")]
 
 
+def test_ingest_lands_files_and_reports_every_fetch(spark, tmp_path):
+    from jobrefine.plans.daily_job import ingest
+    raw_dir = str(tmp_path / "raw")
+    pages = responses(spark, [{"page": 1, "body": page(3)}, {"page": 2, "body": page(2, 10)},
+                              {"country": "gb", "status": 500, "body": "{}"}])
+    for _ in range(2):  # A rerun replaces the day's files and reports the same.
+        report = {(r["source"], r["country"]): (r["records_seen"], r["records_kept"])
+                  for r in ingest(pages, raw_dir).collect()}
+        assert report == {("search", "us"): (5, 5), ("search", "gb"): (0, 0)}
+        assert sorted(r["id"] for r in read_raw(spark, raw_dir).collect()) == ["0", "1", "10", "11", "2"]
+
+
 def test_damaged_lines_and_files_keep_every_record(spark, tmp_path):
     """The damaged text is made up for the test."""
     (tmp_path / "lines.json").write_text('{"id":"1"}\n[broken\n{"id":"2"}\n{"id":"3"}\n')
