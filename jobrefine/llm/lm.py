@@ -42,9 +42,12 @@ FREQUENT = 40
 PAIRS = CLASSES * CLASSES
 WORD_ROWS = 4096
 ROWS = 3 * PAIRS + WORD_ROWS
-#: Passes over the training texts; each learns from every n-th token of all of them.
+#: Passes over the training texts; each learns from every token of all of them.
 PASSES = 2
-EVERY = 16
+#: Tokens per gradient step.
+STEP_TOKENS = 1024
+#: Up to so many tokens of a step, those of one feature are summed together with those of all others.
+FEW = 16
 BLOCK_BYTES = 6_000_000
 #: Tokens per batch of scoring; their class scores fit a processor's cache.
 SCORED_AT_ONCE = 2048
@@ -80,7 +83,7 @@ class MaxEntModel:
         end_class, end_hash = self.word_class(END), crc32(END)
 
         def back(values: np.ndarray, steps: int, start: int) -> np.ndarray:
-            return np.where(place[use] >= steps, values[use - steps], start)
+            return np.where(place[use] >= steps, values[np.maximum(use - steps, 0)], start)
 
         c1, c2, c3, c4, c5 = (back(classes, n, end_class) for n in range(1, 6))
         w1, w2 = back(hashes, 1, end_hash), back(hashes, 2, end_hash) * 31 + 7
@@ -194,7 +197,7 @@ def block_counts(packed: DataFrame) -> DataFrame:
     return packed.select("block", "words", "counts").mapInArrow(spread, "block long, at int, word binary, n long")
 
 
-def _pass(packed: DataFrame, model: MaxEntModel, number: int) -> MaxEntModel:
+def _pass(packed: DataFrame, model: MaxEntModel) -> MaxEntModel:
     """One round of gradient steps in every task, and the weighted average of what they learned."""
     shared = packed.sparkSession.sparkContext.broadcast(model)
 
@@ -206,9 +209,11 @@ def _pass(packed: DataFrame, model: MaxEntModel, number: int) -> MaxEntModel:
             for joined, teaches, sizes, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 classes, hashes = own.describe(_words(joined))
                 sizes, ids = np.frombuffer(sizes, np.int32), _ids(ids)
-                use = np.flatnonzero(np.repeat(np.frombuffer(teaches, bool), sizes))[number::EVERY]
-                rows = own.features(classes[ids], hashes[ids], _places(sizes), use)
-                _step(own, rows, classes[ids[use]], seen, squares)
+                place, classes, hashes = _places(sizes), classes[ids], hashes[ids]
+                taught = np.flatnonzero(np.repeat(np.frombuffer(teaches, bool), sizes))
+                for first in range(0, len(taught), STEP_TOKENS):
+                    use = taught[first:first + STEP_TOKENS]
+                    _step(own, own.features(classes, hashes, place, use), classes[use], seen, squares)
         change = (own.weights - start.weights).astype(np.float16)  # Half precision is plenty for a step.
         yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()]), pa.array([seen.tobytes()])], ["change", "seen"])
 
@@ -230,19 +235,36 @@ def _pass(packed: DataFrame, model: MaxEntModel, number: int) -> MaxEntModel:
     return MaxEntModel(model.frequent, model.class_tokens, model.class_words, weights, model.bias)
 
 
+def _sums(error: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every feature of some tokens, how often it occurs, and the summed errors of its tokens.
+
+    The n-th tokens of all features are added at once, since most features have one or two.
+    """
+    flat = rows.T.ravel().astype(np.uint16)  # Short keys sort fastest.
+    order = np.argsort(flat, kind="stable")
+    flat, token = flat[order], order % len(error)
+    begins = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    often = np.diff(begins, append=len(flat))
+    by_count = np.argsort(-often, kind="stable")
+    begins, often = begins[by_count], often[by_count]
+    total = error.take(token[begins], axis=0)
+    for n in range(1, FEW):
+        more = np.searchsorted(-often, -n)
+        total[:more] += error.take(token[begins[:more] + n], axis=0)
+    for n in range(np.searchsorted(-often, -FEW)):
+        total[n] += error.take(token[begins[n] + FEW:begins[n] + often[n]], axis=0).sum(axis=0)
+    return flat[begins].astype(np.int64), often, total
+
+
 def _step(model: MaxEntModel, rows: np.ndarray, target: np.ndarray, seen: np.ndarray, squares: np.ndarray) -> None:
-    """Gradient steps on small batches, shorter for features that have moved much."""
-    for first in range(0, len(rows), 1024):
-        batch, classes = rows[first:first + 1024], target[first:first + 1024]
-        error = model.class_shares(batch)
-        error[np.arange(len(batch)), classes] -= 1
-        flat = batch.T.ravel()
-        order = np.argsort(flat, kind="stable")
-        feature, begins, often = np.unique(flat[order], return_index=True, return_counts=True)
-        gradient = np.add.reduceat(error[order % len(batch)], begins, axis=0)
-        squares[feature] += (gradient * gradient).sum(axis=1)
-        model.weights[feature] -= 0.5 * gradient / np.sqrt(squares[feature])[:, None]
-        seen[feature] += often
+    """One gradient step, shorter for features that have moved much."""
+    error = model.class_shares(rows)
+    error[np.arange(len(rows)), target] -= 1
+    feature, often, gradient = _sums(error, rows)
+    squares[feature] += np.einsum("ij,ij->i", gradient, gradient)
+    gradient *= (0.5 / np.sqrt(squares[feature]))[:, None]
+    model.weights[feature] -= gradient
+    seen[feature] += often
 
 
 def _prepare(words: DataFrame) -> MaxEntModel:
@@ -296,8 +318,8 @@ def score_texts(docs: DataFrame, teaches: Column) -> DataFrame:
     seen = totals.where("total > 0")
     all_tokens, all_words = seen.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
     model = _prepare(seen)
-    for number in range(PASSES):
-        model = _pass(packed, model, number * EVERY // PASSES)
+    for _ in range(PASSES):
+        model = _pass(packed, model)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
