@@ -23,7 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+#: Of a page's head only these can hold text, so it needs no end tag, which pages may leave out.
+HIDDEN = re.compile(
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|$)|"
+    r"<title\b.*?(?:</title\s*>|(?=</head\b|<body\b))", re.S | re.I)
 #: Elements that end a line of text.
 BLOCK = re.compile(
     r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|article|aside|header|footer|nav|main|pre|"

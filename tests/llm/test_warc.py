@@ -15,6 +15,13 @@ def test_plain_text():
     assert warc.plain_text("<script>open") == warc.plain_text("") == ""
 
 
+def test_head_without_end_tag():
+    start = "<html><head><meta charset=utf-8><title>T</title><script>'<p>'</script>"
+    for rest in ("<body><p>One</p>two", "<p>One</p>two", "</head><body>One<br>two"):
+        assert warc.plain_text(start + rest) == "One\ntwo"
+    assert warc.plain_text("<head><title>T</head><body>One") == "One"
+
+
 def test_records_keep_source_and_digests(spark):
     schema = "record_id string, target_uri string, date string, http_headers string, payload string, content int"
     rows = [("<urn:uuid:1>", "http://a", "2026-01-01T00:00:00Z", "Server: x\r\nAge: 1\r\n", PAGE, 1),
