@@ -76,9 +76,10 @@ def _record(kind: str, media: str, content: str, payload_digest: str, source: tu
 
 def derived_records(response: tuple) -> list[tuple]:
     """The metadata and the conversion record of one response."""
-    *source, headers, payload = response
+    *source, headers, payload, payload_digest = response
     page = payload or ""
-    payload_digest = digest(page.encode())
+    if payload_digest is None:
+        payload_digest = digest(page.encode())
     about = {"title": _first(TITLE, page), "language": _first(LANGUAGE, page), "payload-digest": payload_digest}
     lines = [f"{name}: {value}" for name, value in about.items() if value]
     lines += [f"http-header: {_one_line(line)}" for line in (headers or "").splitlines() if line.strip()]
@@ -91,7 +92,9 @@ def derive(responses: DataFrame) -> DataFrame:
     """Two records per response.
 
     ``responses`` has ``record_id``, ``target_uri``, ``date`` (ISO text), ``http_headers`` (one per
-    line) and ``payload``, the decoded page.  The result's ``record`` is the whole record as text.
+    line) and ``payload``, the decoded page.  It may have ``payload_digest``, the archive's own, which is
+    kept as it is; where there is none, the page's UTF-8 bytes are digested.  The result's ``record`` is
+    the whole record as text.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,4 +108,5 @@ def derive(responses: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["record_id", "target_uri", "date", "http_headers", "payload"]
-    return responses.select(*(F.col(c).cast("string") for c in names)).mapInArrow(build, FIELDS)
+    known = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
+    return responses.select(*(F.col(c).cast("string") for c in names), known.cast("string")).mapInArrow(build, FIELDS)

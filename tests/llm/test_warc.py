@@ -42,6 +42,15 @@ def test_records_keep_source_and_digests(spark):
     assert got[3]["content"] == "" and got[3]["refers_to"] is None
 
 
+def test_digest_of_the_archive_is_kept(spark):
+    latin = warc.digest("é".encode("latin-1"))
+    rows = [("1", None, None, None, "é", latin), ("2", None, None, None, "é", None)]
+    schema = "record_id string, target_uri string, date string, http_headers string, payload string, payload_digest string"
+    got = warc.derive(spark.createDataFrame(rows, schema)).collect()
+    assert [r["payload_digest"] for r in got] == [latin] * 2 + [warc.digest("é".encode())] * 2
+    assert got[0]["content"] == f"payload-digest: {latin}\r\n"
+
+
 def test_empty_table(spark):
     schema = "record_id string, target_uri string, date string, http_headers string, payload string"
     assert warc.derive(spark.createDataFrame([], schema)).collect() == []
