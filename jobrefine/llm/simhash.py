@@ -9,6 +9,7 @@ fingerprints, and carry-save counters add up 64 distances at once.
 Defined results: a null text is the empty text; a text without words has
 fingerprint zero and links like any other; texts with fewer words than a shingle
 are one shingle; repeated rows and copies share a fingerprint and a component;
+a text without an id links with nothing, has no component and is always kept;
 other columns of the input are ignored.
 """
 
@@ -175,12 +176,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Copies count once in the comparison.
     """
     found = materialize(fingerprints(docs, shingle_words))
-    codes = materialize(found.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
+    codes = materialize(found.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     groups = connected_components(near_links(codes, radius))
     named = codes.join(groups, F.col("id") == F.col("v"), "left").select(
         "fingerprint", F.coalesce("label", "id").alias("component_id")
     )
-    return found.join(materialize(named), "fingerprint").select(
+    grouped = found.where("doc_id is not null").join(materialize(named), "fingerprint")
+    alone = found.where("doc_id is null").withColumn("component_id", F.lit(None).cast("long"))
+    return grouped.unionByName(alone).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -188,11 +191,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The document with the least ``doc_id`` of every group, with all its columns.
 
-    Of several rows with that same ``doc_id``, all stay.
+    Of several rows with that same ``doc_id``, all stay, and so do all rows without one.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    named = docs.where(docs["doc_id"].isNotNull())
+    return named.join(kept, named["doc_id"] == kept["_kept_id"], "left_semi").union(docs.where(docs["doc_id"].isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
