@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,8 +36,8 @@ from jobrefine.sources.tables import materialize, read_table
 #: Terms of all queries that are searched for at once, repeats included; more queries are searched in parts.
 PART_TERMS = 20_000
 #: Cells of the table of documents by terms that a task searches at once.
-SHARE_CELLS = 16_000_000
-SHARE_ROWS = 4096
+SHARE_CELLS = 32_000_000
+SHARE_ROWS = 8192
 #: Postings of a block, on average; numbers that stand for a document when similar ones are looked for.
 BLOCK_ROWS = 64
 SKETCH = 16
@@ -50,29 +50,29 @@ def terms(text: str | None) -> list[bytes]:
 
 @dataclass
 class Queries:
-    """Queries as sorted term numbers, and what each term is asked for together with."""
+    """Queries as term numbers, with the terms in the order in which their postings are read.
+
+    A document that holds an earlier term is settled by the time a later term's
+    postings are read, so blocks need maxima of their own and of later terms only.
+    """
 
     ids: list
     wanted: list[np.ndarray]
     vocabulary: dict[bytes, int]
-    partners: list[np.ndarray] = field(init=False)
+    weights: np.ndarray
+    later: list[np.ndarray] = field(init=False)
     columns: list[list[np.ndarray]] = field(init=False)
 
     def __post_init__(self):
+        # The rarest terms come first, as they lead to the best documents.
+        self.wanted = [found[np.argsort(-self.weights[found], kind="stable")] for found in self.wanted]
         together: list[list[np.ndarray]] = [[] for _ in self.vocabulary]
         for found in self.wanted:
-            for term in found:
-                together[term].append(found)
-        self.partners = [np.unique(np.concatenate(t)) for t in together]
-        #: For each query and term, where the query's terms stand among the term's partners.
-        self.columns = [[np.searchsorted(self.partners[t], found) for t in found] for found in self.wanted]
-
-    @classmethod
-    def of(cls, items: Iterable[tuple[object, set[bytes]]]) -> Queries:
-        items = list(items)
-        vocabulary = {term: n for n, term in enumerate(sorted(set().union(*(t for _, t in items))))}
-        wanted = [np.array(sorted(vocabulary[t] for t in found), np.int64) for _, found in items]
-        return cls([i for i, _ in items], wanted, vocabulary)
+            for at, term in enumerate(found):
+                together[term].append(found[at:])
+        self.later = [np.unique(np.concatenate(t)) for t in together]
+        #: For each query and term, where this and the later terms stand among the term's maxima.
+        self.columns = [[np.searchsorted(self.later[t], found[at:]) for at, t in enumerate(found)] for found in self.wanted]
 
 
 def forward_index(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
@@ -114,41 +114,42 @@ def term_weights(index: DataFrame, documents: int, size: int) -> np.ndarray:
 
 
 class BlockedPostings:
-    """The postings of one share of documents, in blocks with their maxima.
+    """The postings of one share of documents, in blocks with their maxima, made when first read.
 
     ``values`` has a row for each document and a column for each term.  Whole numbers
     of this size are exact as floating-point numbers, sums included.
     """
 
     def __init__(self, values: np.ndarray, queries: Queries):
-        self.values = values
+        self.values, self.later = values, queries.later
+        rows, held = np.nonzero(values)
+        by_term = np.argsort(held, kind="stable")
+        self.rows = np.split(rows[by_term], np.cumsum(np.bincount(held, minlength=values.shape[1]))[:-1])
+        self.highest = values.max(axis=0)
         random = np.random.default_rng(0).choice(np.array([-1, 1], np.float32), (values.shape[1], SKETCH))
-        sketch = values @ random
-        sketch /= np.maximum(np.linalg.norm(sketch, axis=1, keepdims=True), 1e-9)
-        self.rows: list[np.ndarray] = []
-        self.starts: list[np.ndarray] = []
-        self.maxima: list[np.ndarray] = []
-        held, documents = np.nonzero(values.T)
-        for rows, partners in zip(np.split(documents, np.searchsorted(held, np.arange(1, values.shape[1]))), queries.partners, strict=True):
-            starts = np.zeros(min(1, len(rows)), np.int64)
-            if len(rows) > BLOCK_ROWS:
-                picked = rows[:: BLOCK_ROWS]
-                nearest = (sketch[rows] @ sketch[picked].T).argmax(axis=1)
-                order = np.argsort(nearest, kind="stable")
-                rows, starts = rows[order], np.flatnonzero(np.diff(nearest[order], prepend=-1))
-            self.rows.append(rows)
-            self.starts.append(np.append(starts, len(rows)))
-            self.maxima.append(np.maximum.reduceat(values[rows[:, None], partners], starts) if len(rows) else np.empty((0, 0)))
+        self.sketch = values @ (random * queries.weights[:, None].astype(np.float32))
+        self.size = (self.sketch**2).sum(axis=1) / 2
+        self.blocks: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+    def _blocked(self, term: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The term's documents by block, the blocks' sizes, and their maxima."""
+        rows, later = self.rows[term], self.later[term]
+        if len(rows) <= BLOCK_ROWS:
+            return rows, np.array([len(rows)]), self.values[rows[:, None], later].max(axis=0, keepdims=True)
+        picked = rows[::BLOCK_ROWS]
+        nearest = (self.sketch[rows] @ self.sketch[picked].T - self.size[picked]).argmax(axis=1)
+        order = np.argsort(nearest, kind="stable")
+        starts = np.flatnonzero(np.diff(nearest[order], prepend=-1))
+        rows = rows[order]
+        maxima = np.maximum.reduceat(self.values[rows[:, None], later], starts)
+        return rows, np.diff(starts, append=len(rows)), maxima
 
     def open_rows(self, term: int, columns: np.ndarray, weights: np.ndarray, bar: float) -> np.ndarray:
         """Documents in the term's blocks whose bound reaches the bar."""
-        if not len(self.rows[term]):
-            return self.rows[term]
-        reach = self.maxima[term][:, columns] @ weights >= bar
-        if not reach.any():
-            return self.rows[term][:0]
-        starts = self.starts[term]
-        return self.rows[term][np.repeat(reach, np.diff(starts))]
+        if term not in self.blocks:
+            self.blocks[term] = self._blocked(term)
+        rows, sizes, maxima = self.blocks[term]
+        return rows[np.repeat(maxima[:, columns] @ weights >= bar, sizes)]
 
 
 @dataclass
@@ -172,17 +173,20 @@ class Best:
             self.ids, self.scores = ids[order], scores[order]
 
 
-def search_share(ids: np.ndarray, values: np.ndarray, queries: Queries, weights: np.ndarray, best: list[Best]) -> None:
+def search_share(ids: np.ndarray, values: np.ndarray, queries: Queries, best: list[Best]) -> None:
     """Let the documents of one share compete for the best of every query."""
     postings = BlockedPostings(values, queries)
     for found, columns, leading in zip(queries.wanted, queries.columns, best, strict=True):
-        own = weights[found]
+        own = queries.weights[found]
+        #: What a document can score at most with this and all later terms.
+        reach = np.cumsum((own * postings.highest[found])[::-1])[::-1]
         fresh = np.ones(len(ids), bool)
-        # Rare terms first: their documents raise the bar for the long lists.
-        for at in np.argsort(-own):
-            rows = postings.open_rows(found[at], columns[at], own, leading.bar)
-            rows = rows[fresh[rows]]
-            if len(rows):
+        for at, term in enumerate(found):
+            if reach[at] < leading.bar:
+                break
+            if postings.highest[term]:
+                rows = postings.open_rows(term, columns[at], own[at:], leading.bar)
+                rows = rows[fresh[rows]]
                 fresh[rows] = False
                 leading.add(ids[rows], values[rows[:, None], found] @ own)
 
@@ -211,19 +215,21 @@ def _values(share: pa.Table, size: int, documents: int, length: int) -> np.ndarr
     return values
 
 
-def _search_part(docs: DataFrame, queries: Queries, id_type, limit: int) -> DataFrame:
-    index = materialize(forward_index(docs, queries.vocabulary))
+def _search_part(docs: DataFrame, items: dict[object, set[bytes]], id_type, limit: int) -> DataFrame:
+    vocabulary = {term: n for n, term in enumerate(sorted(set().union(*items.values())))}
+    size = len(vocabulary)
+    index = materialize(forward_index(docs, vocabulary))
     documents, length = index.agg(F.count("n"), F.sum("n")).first()
-    size = len(queries.vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((queries, term_weights(index, documents, size)))
+    wanted = [np.array(sorted(map(vocabulary.get, found)), np.int64) for found in items.values()]
+    queries = Queries(list(items), wanted, vocabulary, term_weights(index, documents, size))
+    shared = docs.sparkSession.sparkContext.broadcast(queries)
     id_kind = to_arrow_type(id_type)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, weights = shared.value
-        best = [Best(limit) for _ in asked.ids]
+        best = [Best(limit) for _ in shared.value.ids]
         for share in _shares(batches, max(1, min(SHARE_ROWS, SHARE_CELLS // size))):
-            search_share(share["doc_id"].to_numpy(), _values(share, size, documents, length), asked, weights, best)
-        for item, found in zip(asked.ids, best, strict=True):
+            search_share(share["doc_id"].to_numpy(), _values(share, size, documents, length), shared.value, best)
+        for item, found in zip(shared.value.ids, best, strict=True):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([item] * len(found.ids), id_kind), pa.array(found.ids), pa.array(found.scores.astype(np.int64))],
                 ["item_id", "doc_id", "score"])
@@ -241,14 +247,14 @@ def best_documents(docs: DataFrame, items: DataFrame, limit: int = 50) -> DataFr
     # Queries come to the driver one after the other; only one part of them is kept.
     for row in named.orderBy("item_id").toLocalIterator():
         if size > PART_TERMS and row["item_id"] not in part:
-            found = found.unionByName(_search_part(docs, Queries.of(part.items()), id_type, limit))
+            found = found.unionByName(_search_part(docs, part, id_type, limit))
             part, size = {}, 0
         held = part.setdefault(row["item_id"], set())
         size -= len(held)
         held.update(terms(row["text"]))
         size += len(held)
     if size:
-        found = found.unionByName(_search_part(docs, Queries.of(part.items()), id_type, limit))
+        found = found.unionByName(_search_part(docs, part, id_type, limit))
     ranked = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
     found = found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= limit)
     return found.select("item_id", "rank", "doc_id", "score")

@@ -44,7 +44,7 @@ def made_up_rows():
     return docs, items + [("none", None), ("odd", "nowhere"), (None, "w3"), ("q1", "w5 w5")]
 
 
-@pytest.mark.parametrize(("share", "part"), [(4096, 20_000), (70, 30)])
+@pytest.mark.parametrize(("share", "part"), [(8192, 20_000), (70, 30)])
 def test_equals_scoring_every_document(spark, monkeypatch, share, part):
     monkeypatch.setattr(lexical, "SHARE_ROWS", share)
     monkeypatch.setattr(lexical, "BLOCK_ROWS", 8)
@@ -61,11 +61,11 @@ def test_blocks_below_the_bar_are_skipped():
     rng = np.random.default_rng(1)
     kinds = rng.integers(1, 100, (8, 6)) * (rng.random((8, 6)) < 0.7)
     values = (kinds[rng.integers(0, 8, 2000)] * rng.uniform(0.9, 1, (2000, 1))).round().astype(np.float32)
-    queries = lexical.Queries.of([("q", {b"a", b"b", b"c", b"d", b"e", b"f"})])
+    queries = lexical.Queries(["q"], [np.arange(6)], dict.fromkeys(b"abcdef", 0), np.ones(6))
     postings = lexical.BlockedPostings(values, queries)
-    weights, scores = np.ones(6), values.sum(axis=1)
+    scores = values.sum(axis=1)
     bar = np.sort(scores)[-5]
-    opened = [postings.open_rows(t, queries.columns[0][t], weights, bar) for t in range(6)]
+    opened = [postings.open_rows(t, queries.columns[0][t], np.ones(6 - t), bar) for t in range(6)]
     assert set(np.flatnonzero(scores >= bar)) <= set(np.concatenate(opened))
     assert sum(map(len, opened)) < np.count_nonzero(values) / 2
 
