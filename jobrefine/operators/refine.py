@@ -100,6 +100,8 @@ def quarantine_reason(rules: RefineRules = DEFAULT_RULES) -> Column:
 
 def validate_records(normalized: DataFrame, rules: RefineRules = DEFAULT_RULES) -> DataFrame:
     """Tag each normalised row with its quarantine reason (null when valid)."""
+    if rules.trim_country:
+        normalized = normalized.withColumn("country", F.btrim("country", F.lit(" ")))
     return normalized.withColumn("quarantine_reason", quarantine_reason(rules))
 
 

@@ -1,103 +1,85 @@
-"""Incremental refine: upsert each day's raw batch into a stored trusted table.
+"""Incremental refine: merge each day's raw batch into a stored trusted table.
 
 Batches are the UTC days of the normalised ingestion time, in date order; rows
-without an ingestion time form the last batch.  A batch's valid, enriched rows
-replace a stored row of the same key only when their time is later (a null
-time never replaces), and are inserted when the key is new.
-
-The raw layer is validated once and staged partitioned by batch, so a merge
-reads only its own batches.  Each commit merges up to ``batches_per_commit``
-consecutive batches (ties resolved in batch order, which equals merging them
-one after another), writes the new stored version, the batches' quarantine
-rows and a progress row per batch.  A stopped run resumes at the first batch
-not done, and merging a batch again changes nothing.
+without an ingestion time form the last batch.  The progress log keeps a digest of the
+rows that each batch had when it was merged.  A later run merges the batches whose
+rows have changed since, so late rows of a past day and further rows without a time
+arrive too.  A stopped run resumes at the first batch not done, and merging a
+batch again changes nothing.
+
+Days are merged up to ``batches_per_commit`` at a time.  A posting's newest row wins
+whatever the grouping, so this gives the same table as one merge per day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from jobrefine import schemas
 from jobrefine.functions.parse import utc_date
 from jobrefine.operators import refine as R
+from jobrefine.plans.trusted_store import BUCKETS, merge_postings, write_by
+from jobrefine.rules import DEFAULT_RULES, RefineRules
+from jobrefine.sources.partitioned import read_or_empty
+from jobrefine.sources.tables import run_dir
 
-KEY = ("id", "country")
-NULL_BATCH = "none"
+NO_TIME = "none"
+PROGRESS = T.StructType([T.StructField("batch", T.StringType()), T.StructField("digest", T.StringType()),
+                         T.StructField("merged_at", T.TimestampType())])
 
 
-def batch_label(ingested_at) -> F.Column:
-    return F.coalesce(F.date_format(utc_date(ingested_at), "yyyy-MM-dd"), F.lit(NULL_BATCH))
+def batch_name(ingested_at: Column) -> Column:
+    return F.coalesce(F.date_format(utc_date(ingested_at), "yyyy-MM-dd"), F.lit(NO_TIME))
 
 
-def merge_batches(stored: DataFrame, batch_valid: DataFrame) -> DataFrame:
-    """Stored trusted rows upserted with batches of valid rows.
+def batch_digests(validated: DataFrame) -> DataFrame:
+    """One row per batch with a digest of its rows, the same in any order of rows."""
+    row = F.xxhash64(*(F.to_json(F.col(c)) if isinstance(validated.schema[c].dataType, T.ArrayType) else F.col(c)
+                       for c in validated.columns), F.concat_ws("", *(F.col(c).isNull().cast("int") for c in validated.columns)))
+    digest = F.concat_ws(":", F.count(F.lit(1)), F.bit_xor("_row"), F.sum(F.pmod("_row", F.lit(1 << 31))))
+    rows = validated.select(batch_name(F.col("ingested_at")).alias("batch"), row.alias("_row"))
+    return rows.groupBy("batch").agg(digest.alias("digest"))
 
-    ``batch_valid`` carries ``_order``, each batch's place in date order
-    (from 1).  Per key the latest time wins; on equal times the stored row
-    wins, then the earlier batch, then the tie-break of ``latest_per_key``.
-    """
-    incoming = R.enrich_postings(batch_valid, keep=("_order",))
-    tagged = stored.withColumn("_order", F.lit(0)).unionByName(incoming)
-    ties = [F.col(c).asc_nulls_first() for c in R.TIE_BREAK]
-    w = Window.partitionBy(*KEY).orderBy(F.col("ingested_at").desc_nulls_last(),
-                                         F.col("_order").asc(), *ties)
-    best = R.with_tie_break(tagged).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return best.select(*schemas.TRUSTED_COLUMNS)
-
-
-def _done(spark: SparkSession, progress_dir: str) -> dict[str, int]:
-    try:
-        rows = spark.read.parquet(progress_dir).collect()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return {}
-    return {r["batch"]: r["version"] for r in rows}
-
-
-def incremental_refine(spark: SparkSession, raw: DataFrame, store_dir: str, quarantine_dir: str,
-                       as_of: dt.datetime, batches_per_commit: int = 32,
-                       stop_after: int | None = None) -> str:
-    """Merge every daily batch of ``raw`` into the table under ``store_dir``.
-
-    Returns the folder of the final stored version.  ``stop_after`` ends the
-    run after that many commits, as a stopped run would.
+
+def changed_batches(validated: DataFrame, progress_dir: str) -> list[tuple[str, str]]:
+    """Names and digests of the batches that aren't merged as they are now, in merge order."""
+    done = read_or_empty(validated.sparkSession, progress_dir, PROGRESS)
+    done = done.groupBy("batch").agg(F.max_by("digest", "merged_at").alias("_digest"))
+    now = batch_digests(validated).join(done, "batch", "left").where("_digest is null or _digest <> digest")
+    # One row per day at most.
+    return sorted(((r["batch"], r["digest"]) for r in now.collect()), key=lambda b: (b[0] == NO_TIME, b[0]))
+
+
+def incremental_refine(raw: DataFrame, store_dir: str, quarantine_dir: str, as_of: dt.datetime,
+                       rules: RefineRules = DEFAULT_RULES, batches_per_commit: int = 128,
+                       buckets: int = BUCKETS) -> Iterator[list[str]]:
+    """Merge every new or changed daily batch of ``raw`` into the table under ``store_dir``.
+
+    Yields the batches of each commit once it is done; a caller that stops early leaves
+    the rest to the next run.
     """
-    validated = R.validate_records(R.normalize_records(raw, as_of)).withColumn(
-        "_batch", batch_label(F.col("ingested_at")))
-    staged = f"{store_dir}/_staged"
-    validated.write.mode("overwrite").partitionBy("_batch").parquet(staged)
-    # Folder names that look like dates are read back as dates; progress is kept as text.
-    validated = spark.read.parquet(staged).withColumn("_batch", F.col("_batch").cast("string"))
-    labels = sorted(r["_batch"] for r in validated.select("_batch").distinct().collect())
-    labels = [b for b in labels if b != NULL_BATCH] + ([NULL_BATCH] if NULL_BATCH in labels else [])
+    spark = raw.sparkSession
+    validated = R.validate_records(R.normalize_records(raw, as_of), rules)
     progress = f"{store_dir}/_progress"
-    done = _done(spark, progress)
-    version = max(done.values(), default=0)
-    todo = [b for b in labels if b not in done]
-    trusted_schema = R.enrich_postings(R.valid_rows(validated.drop("_batch"))).schema
-    commits = 0
+    todo = changed_batches(validated, progress)
+    if not todo:
+        return
+    # The rows of changed batches are laid out by day once, so that no commit reads those of another.
+    staged = run_dir(spark, "batches")
+    named = validated.withColumn("_batch", batch_name(F.col("ingested_at")))
+    named = named.where(F.col("_batch").isin([name for name, _ in todo]))
+    named.hint("rebalance", "_batch").write.partitionBy("_batch").parquet(staged)
+    rows = spark.read.schema(named.schema).parquet(staged)
     for start in range(0, len(todo), batches_per_commit):
-        if stop_after is not None and commits >= stop_after:
-            break
-        group = todo[start:start + batches_per_commit]
-        order = F.create_map(*[x for i, b in enumerate(group) for x in (F.lit(b), F.lit(i + 1))])
-        rows = validated.where(F.col("_batch").isin(*group))
-        if version:
-            stored = spark.read.parquet(f"{store_dir}/v={version}")
-        else:
-            stored = spark.createDataFrame([], trusted_schema)
-        batch_valid = R.valid_rows(rows).withColumn("_order", order[F.col("_batch")]).drop("_batch")
-        new_version = version + 1
-        merge_batches(stored, batch_valid).write.mode("overwrite").parquet(f"{store_dir}/v={new_version}")
-        (R.quarantine_records(rows, as_of).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(quarantine_dir))
-        spark.createDataFrame([(b, new_version) for b in group], "batch string, version int") \
-            .write.mode("append").parquet(progress)
-        version = new_version
-        commits += 1
-    return f"{store_dir}/v={version}"
+        group = todo[start : start + batches_per_commit]
+        part = rows.where(F.col("_batch").isin([name for name, _ in group]))
+        merge_postings(R.enrich_postings(R.valid_rows(part), rules), store_dir, buckets)
+        # A batch's quarantine is replaced as a whole.
+        write_by(R.quarantine_records(part, as_of), quarantine_dir, "_batch")
+        done = spark.createDataFrame(group, "batch string, digest string").withColumn("merged_at", F.current_timestamp())
+        done.coalesce(1).write.mode("append").parquet(progress)
+        yield [name for name, _ in group]

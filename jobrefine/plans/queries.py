@@ -23,6 +23,7 @@ from jobrefine.operators import warehouse as W
 from jobrefine.plans import daily_job as DJ
 from jobrefine.plans import incremental_job as IJ
 from jobrefine.plans import refine_job as J
+from jobrefine.plans import trusted_store as TS
 from jobrefine.sources import responses as Rs
 from jobrefine.sources.tables import materialize, read_table, run_dir, use_utc
 
@@ -373,9 +374,24 @@ def daily_run(spark, data_dir):
 def incremental_refine(spark, data_dir):
     """Merge the raw layer day by day into a stored trusted table."""
     root = run_dir(spark, "incremental")
-    final = IJ.incremental_refine(spark, raw_records(spark, data_dir), f"{root}/trusted",
-                                  f"{root}/quarantine", AS_OF)
-    return spark.read.parquet(final).select(*schemas.TRUSTED_COLUMNS)
+    for _ in IJ.incremental_refine(raw_records(spark, data_dir), f"{root}/trusted", f"{root}/quarantine", AS_OF):
+        pass
+    return TS.read_trusted(spark, f"{root}/trusted")
+
+
+def trusted_change_feed(spark, data_dir):
+    """Deliver the raw layer in three parts, the last one late, and return what each part changed.
+
+    The first part is 2025 without the feed ``gb``, the second all of 2026, the third the rest.
+    """
+    root = run_dir(spark, "change-feed")
+    validated = _validated(spark, data_dir)
+    recent = F.coalesce(F.col("ingested_at") >= F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)), F.lit(False))
+    early = F.col("ingested_at").isNotNull() & ~recent & ~F.col("country").eqNullSafe(F.lit("gb"))
+    for number, part in enumerate((early, recent, ~early & ~recent), 1):
+        TS.deliver(validated.where(part), number, f"{root}/trusted", f"{root}/changes", f"{root}/quarantine", AS_OF)
+    changes = spark.read.parquet(f"{root}/changes")
+    return changes.select("delivery", "change", "previous_ingested_at", *schemas.TRUSTED_COLUMNS)
 
 
 def salary_estimate_model(spark, data_dir):

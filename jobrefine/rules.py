@@ -61,6 +61,8 @@ class RefineRules:
     seniority_rules: tuple[tuple[str, tuple[str, ...]], ...] = SENIORITY_RULES
     default_seniority: str = DEFAULT_SENIORITY
     remote_markers: tuple[str, ...] = REMOTE_MARKERS
+    #: Whether a country loses the spaces (U+0020) around it before it is checked.
+    trim_country: bool = False
 
 
 DEFAULT_RULES = RefineRules()
