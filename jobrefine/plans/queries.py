@@ -20,10 +20,13 @@ from jobrefine.operators import postings as P
 from jobrefine.operators import refine as R
 from jobrefine.operators import star as S
 from jobrefine.operators import warehouse as W
+from jobrefine.plans import compaction_job as CJ
 from jobrefine.plans import daily_job as DJ
 from jobrefine.plans import incremental_job as IJ
+from jobrefine.plans import layers_job as LJ
 from jobrefine.plans import refine_job as J
 from jobrefine.plans import trusted_store as TS
+from jobrefine.rules import USD_FACTORS, VALID_COUNTRIES, RefineRules
 from jobrefine.sources import responses as Rs
 from jobrefine.sources.tables import materialize, read_table, run_dir, use_utc
 
@@ -394,6 +397,32 @@ def trusted_change_feed(spark, data_dir):
     return changes.select("delivery", "change", "previous_ingested_at", *schemas.TRUSTED_COLUMNS)
 
 
+def raw_compaction(spark, data_dir):
+    """Compact the raw layer into columnar files that hold each record once."""
+    store = run_dir(spark, "compacted")
+    CJ.compact(raw_records(spark, data_dir), store)
+    return CJ.read_compacted(spark, store)
+
+
+def quarantine_replay(spark, data_dir):
+    """Refine, then accept padded country codes and Germany, and recover what the old rule had rejected."""
+    layers = LJ.Layers.under(run_dir(spark, "replay"))
+    LJ.refine_stored(raw_records(spark, data_dir), layers, AS_OF)
+    rules = RefineRules(valid_countries=(*VALID_COUNTRIES, "de"), usd_factors={**USD_FACTORS, "de": 1.09}, trim_country=True)
+    LJ.replay_quarantine(spark, layers, rules)
+    return TS.read_trusted(spark, layers.trusted)
+
+
+def company_takedown(spark, data_dir):
+    """Remove one staffing company's postings from every stored layer, and return the trusted snapshot left."""
+    layers = LJ.Layers.under(run_dir(spark, "takedown"))
+    CJ.compact(raw_records(spark, data_dir), layers.raw)
+    LJ.refine_stored(CJ.read_compacted(spark, layers.raw), layers, AS_OF)
+    J.load_star(TS.read_trusted(spark, layers.trusted), layers.star)
+    LJ.take_down(spark, layers, "Quillmore Talent Partners", AS_OF)
+    return TS.read_trusted(spark, layers.trusted)
+
+
 def salary_estimate_model(spark, data_dir):
     """Estimated US-dollar minimum salary for every trusted posting."""
     from jobrefine.operators import model as ML
