@@ -74,7 +74,7 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: C
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Number all rows 1, 2, 3... in ``order`` without moving them to one task.
 
     Rows are range-partitioned by the order, each partition is numbered on its
@@ -89,13 +89,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for pid in sorted(counts):
-        offsets += [F.lit(pid), F.lit(running)]
+        offsets += [F.lit(pid), F.lit(running).cast("long")]
         running += counts[pid]
     if not offsets:
-        return df.withColumn(name, F.lit(None).cast("int"))
+        return df.withColumn(name, F.lit(None).cast(kind))
     w = Window.partitionBy("_pid").orderBy(*order)
     numbered = ranged.withColumn("_rn", F.row_number().over(w))
-    out = numbered.withColumn(name, (F.create_map(*offsets)[F.col("_pid")] + F.col("_rn")).cast("int"))
+    out = numbered.withColumn(name, (F.create_map(*offsets)[F.col("_pid")] + F.col("_rn")).cast(kind))
     return out.drop("_pid", "_rn")
 
 

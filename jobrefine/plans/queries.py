@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from jobrefine import schemas
 from jobrefine.operators import history as H
+from jobrefine.operators import market as MK
 from jobrefine.operators import matching as M
 from jobrefine.operators import postings as P
 from jobrefine.operators import refine as R
+from jobrefine.operators import skills as SK
 from jobrefine.operators import star as S
 from jobrefine.operators import warehouse as W
 from jobrefine.plans import compaction_job as CJ
@@ -26,6 +28,7 @@ from jobrefine.plans import incremental_job as IJ
 from jobrefine.plans import layers_job as LJ
 from jobrefine.plans import refine_job as J
 from jobrefine.plans import trusted_store as TS
+from jobrefine.plans import warehouse_job as WJ
 from jobrefine.rules import USD_FACTORS, VALID_COUNTRIES, RefineRules
 from jobrefine.sources import responses as Rs
 from jobrefine.sources.tables import materialize, read_table, run_dir, use_utc
@@ -351,14 +354,14 @@ def search_payload_fields(spark, data_dir):
 def search_ingest(spark, data_dir):
     """Land the captured search pages as raw files, report per fetch, and return the records."""
     pages = _responses(spark, data_dir).where(F.col("source") == "search")
-    DJ.ingest(pages, f"{run_dir(spark, 'search-ingest')}/raw")
+    DJ.ingest(pages, run_dir(spark, "search-ingest"))
     return Rs.search_ingest(pages)
 
 
 def board_ingest(spark, data_dir):
     """Land the captured board responses as raw files, report per run date, and return the records."""
     calls = _responses(spark, data_dir).where(F.col("source").isin("board_api", "board_html"))
-    DJ.ingest(calls, f"{run_dir(spark, 'board-ingest')}/raw")
+    DJ.ingest(calls, run_dir(spark, "board-ingest"))
     return Rs.board_ingest(calls)
 
 
@@ -423,6 +426,49 @@ def company_takedown(spark, data_dir):
     return TS.read_trusted(spark, layers.trusted)
 
 
+def refine_field_paths(spark, data_dir):
+    """Land and refine as the daily run does, with names and dates taken from where this source puts them."""
+    root = run_dir(spark, "field-paths")
+    _, refined = DJ.land_and_refine(
+        spark, _responses(spark, data_dir), f"{root}/raw", f"{root}/trusted", f"{root}/quarantine", AS_OF,
+        history=raw_records(spark, data_dir), value_keys={"company": "display_name", "location": "display_name"},
+        other_keys={"posted_date": "created"})
+    return J.read_snapshot(spark, refined.trusted_path)
+
+
+def merge_duplicate_companies(spark, data_dir):
+    """Merge companies written differently in a new star, and return every posting's company."""
+    paths = WJ.merge_companies(dict(zip(STAR, _star(spark, data_dir), strict=True)), run_dir(spark, "merged-star"))
+    star = J.read_star(spark, paths)
+    names = star["dim_company"].select(F.col("id").alias("company_id"), F.col("name").alias("company"))
+    return star["fact_job_postings"].select("id", "company_id").join(names, "company_id", "left").select("id", "company_id", "company")
+
+
+def job_list_pages(spark, data_dir):
+    """Publish the job list as pages of 500 jobs, and return all of them."""
+    pages = run_dir(spark, "job-list")
+    WJ.publish_pages(_star(spark, data_dir), pages)
+    return spark.read.parquet(f"{pages}/jobs").select("page", "position", *schemas.STAR_JOIN_COLUMNS)
+
+
+def skill_tagging(spark, data_dir):
+    """The skills that each current posting carries or mentions."""
+    return SK.skill_tags(materialize(_trusted(spark, data_dir)))
+
+
+def posting_fill_time(spark, data_dir):
+    return MK.posting_fill_time(_validated(spark, data_dir))
+
+
+def open_postings_daily(spark, data_dir):
+    return MK.open_postings_daily(_validated(spark, data_dir), VALID_COUNTRIES)
+
+
+def board_tag_drift(spark, data_dir):
+    raw = raw_records(spark, data_dir)
+    return MK.board_tag_drift(R.validate_records(R.normalize_records(raw, AS_OF, keep=("_source",))))
+
+
 def salary_estimate_model(spark, data_dir):
     """Estimated US-dollar minimum salary for every trusted posting."""
     from jobrefine.operators import model as ML
