@@ -154,39 +154,45 @@ def enrich_postings(valid: DataFrame, rules: RefineRules = DEFAULT_RULES,
 
 # Columns that break ties between rows of one key with the same newest time,
 # so a run gives the same rows whatever the input order or partitioning.
-TIE_BREAK = ["title", "company", "location", "salary_min", "salary_max", "posted_date", "_rest"]
+TIE_BREAK = ["title", "company", "location", "salary_min", "salary_max", "posted_date"]
+# Columns that take up most of the data; they break the ties left, as one hash.
+LONG_COLUMNS = ("url", "description", "tags")
 
 
-def with_tie_break(df: DataFrame) -> DataFrame:
-    """Add ``_rest``, a hash of the long columns, which stands for them in ``TIE_BREAK``.
-
-    It is taken before rows are shuffled, so that a report which reads none of
-    the long columns does not move them.
-    """
-    tags = F.array_join("tags", "\n", "\t")
-    return df.withColumn("_rest", F.xxhash64("url", F.lit(0), "description", F.lit(0), tags))
+def with_long_hash(df: DataFrame, columns: Sequence[str] = LONG_COLUMNS) -> DataFrame:
+    """Add ``_rest``, a hash of long columns, before rows are shuffled, so that reports without them don't move them."""
+    parts = [F.array_join(c, "\n", "\t") if c == "tags" else F.col(c) for c in columns]
+    return df.withColumn("_rest", F.xxhash64(*(x for part in parts for x in (part, F.lit(0)))))
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id", "country")) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id", "country"),
+                   long_columns: Sequence[str] = LONG_COLUMNS) -> DataFrame:
     """Keep the newest row per key; null times rank below every time.
 
     Keys compare nulls as equal, so all null ids of one country collapse to one
     row, as do all empty ids.  Spark plans ``row_number() == 1`` as a partial
     top-1 on the map side (one row per key and map partition) before the single
     shuffle on the key, so a hot key is reduced before it moves.
+
+    ``long_columns`` are those of :data:`LONG_COLUMNS` that the caller uses.  Rows that
+    differ in others only are the same to it, and these aren't read.
     """
-    w = Window.partitionBy(*keys).orderBy(
-        F.col("ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in TIE_BREAK]
-    )
-    numbered = with_tie_break(df).withColumn("_rn", F.row_number().over(w))
-    return numbered.where(F.col("_rn") == 1).drop("_rn", "_rest")
+    ties = [F.col(c).asc_nulls_first() for c in TIE_BREAK]
+    if long_columns:
+        df, ties = with_long_hash(df, long_columns), [*ties, F.col("_rest").asc()]
+    w = Window.partitionBy(*keys).orderBy(F.col("ingested_at").desc_nulls_last(), *ties)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_rest")
 
 
 def trusted_postings(raw: DataFrame, rules: RefineRules = DEFAULT_RULES,
-                     as_of: dt.datetime | dt.date | None = None) -> DataFrame:
-    """The trusted snapshot as a lazy plan: latest valid, enriched version per key."""
+                     as_of: dt.datetime | dt.date | None = None,
+                     long_columns: Sequence[str] = LONG_COLUMNS) -> DataFrame:
+    """The trusted snapshot as a lazy plan: latest valid, enriched version per key.
+
+    Name the ``long_columns`` in use, so that a report reads no others.
+    """
     validated = validate_records(normalize_records(raw, as_of), rules)
-    return latest_per_key(enrich_postings(valid_rows(validated), rules))
+    return latest_per_key(enrich_postings(valid_rows(validated), rules), long_columns=long_columns)
 
 
 def run_summary(validated: DataFrame, trusted: DataFrame) -> DataFrame:

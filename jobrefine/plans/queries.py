@@ -47,8 +47,9 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.validate_records(R.normalize_records(raw_records(spark, data_dir), AS_OF))
 
 
-def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.trusted_postings(raw_records(spark, data_dir), as_of=AS_OF)
+def _trusted(spark: SparkSession, data_dir: str, *long_columns: str) -> DataFrame:
+    """The trusted snapshot for a report that uses these long columns and no others."""
+    return R.trusted_postings(raw_records(spark, data_dir), as_of=AS_OF, long_columns=long_columns)
 
 
 def _star(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -80,7 +81,7 @@ def latest_per_key(spark, data_dir):
 
 def run_summary(spark, data_dir):
     v = _validated(spark, data_dir)
-    return R.run_summary(v, R.latest_per_key(R.enrich_postings(R.valid_rows(v))))
+    return R.run_summary(v, R.latest_per_key(R.enrich_postings(R.valid_rows(v)), long_columns=()))
 
 
 def refine_postings(spark, data_dir):
@@ -92,7 +93,7 @@ def refine_postings(spark, data_dir):
 
 def build_star(spark, data_dir):
     """Refine, load the star into a fresh folder, and return its join."""
-    paths = J.load_star(materialize(_trusted(spark, data_dir)), run_dir(spark, "star"))
+    paths = J.load_star(materialize(_trusted(spark, data_dir).drop(*R.LONG_COLUMNS)), run_dir(spark, "star"))
     t = J.read_star(spark, paths)
     return S.star_rows(t["fact_job_postings"], t["dim_company"], t["dim_location"], t["dim_date"])
 
@@ -188,11 +189,11 @@ def rolling_posting_counts(spark, data_dir):
 
 
 def tag_counts(spark, data_dir):
-    return P.tag_counts(_trusted(spark, data_dir))
+    return P.tag_counts(_trusted(spark, data_dir, "tags"))
 
 
 def tag_pairs(spark, data_dir):
-    return P.tag_pairs(_trusted(spark, data_dir))
+    return P.tag_pairs(_trusted(spark, data_dir, "tags"))
 
 
 def salary_histogram(spark, data_dir):
@@ -224,7 +225,7 @@ def top_companies_trusted(spark, data_dir):
 
 
 def salary_by_tag(spark, data_dir):
-    return P.salary_by_tag(_trusted(spark, data_dir), min_postings=30)
+    return P.salary_by_tag(_trusted(spark, data_dir, "tags"), min_postings=30)
 
 
 def title_term_counts(spark, data_dir):
@@ -237,7 +238,7 @@ def remote_salary_premium(spark, data_dir):
 
 def dedup_ratio_by_country(spark, data_dir):
     v = _validated(spark, data_dir)
-    return P.dedup_ratio_by_country(v, R.latest_per_key(R.enrich_postings(R.valid_rows(v))))
+    return P.dedup_ratio_by_country(v, R.latest_per_key(R.enrich_postings(R.valid_rows(v)), long_columns=()))
 
 
 def quarantine_reason_daily(spark, data_dir):
@@ -304,12 +305,12 @@ def cross_source_duplicate_groups(spark, data_dir):
 
 def repost_chains(spark, data_dir):
     v = _validated(spark, data_dir)
-    trusted = R.latest_per_key(R.enrich_postings(R.valid_rows(v)))
+    trusted = R.latest_per_key(R.enrich_postings(R.valid_rows(v)), long_columns=())
     return M.repost_chains(spark, H.posting_lifecycle(v), trusted)
 
 
 def near_duplicate_descriptions(spark, data_dir):
-    return M.near_duplicate_descriptions(_trusted(spark, data_dir))
+    return M.near_duplicate_descriptions(_trusted(spark, data_dir, "description"))
 
 
 # Ingest from captured responses ---------------------------------------------------
@@ -453,7 +454,7 @@ def job_list_pages(spark, data_dir):
 
 def skill_tagging(spark, data_dir):
     """The skills that each current posting carries or mentions."""
-    return SK.skill_tags(materialize(_trusted(spark, data_dir)))
+    return SK.skill_tags(materialize(_trusted(spark, data_dir, "description", "tags").drop("url")))
 
 
 def posting_fill_time(spark, data_dir):

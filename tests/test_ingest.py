@@ -154,3 +154,39 @@ def test_damaged_lines_and_files_keep_every_record(spark, tmp_path):
     assert sorted(r["id"] for r in got if r["id"]) == ["1", "2", "3", "4", "6", "7"]
     damaged = sorted(r["_corrupt_record"].strip() for r in got if r["_corrupt_record"])
     assert damaged == ['[broken', '[{"id": "x', '{\n  "id": "5",\n  "title": "a']
+
+
+def test_counts_per_fetch_and_board_day(spark):
+    # Bodies are made up for the test.
+    day = dt.date(2025, 3, 1)
+    feed = '[{"notice": 1}, {"id": 1, "position": "Data Engineer"}, {"id": 2, "position": "Baker"}]'
+    rows = [
+        ("search", "us", "a", day, 1, 200, '{"results": [{"id": "1"}, 5, {"id": "2"}]}'),
+        ("search", "us", "a", day, 1, 200, '{"results": [{"id": "1"}, 5, {"id": "2"}]}'),
+        ("search", "us", "a", day, 2, 200, '{"results": [{"id": "3"}]}'), ("search", "us", "a", day, 3, 500, None),
+        ("search", "us", "a", day, 4, 200, '{"results": [{"id": "4"}]}'), ("search", "gb", None, day, 1, None, None),
+        ("board_api", "remote", None, day, 1, 200, feed), ("board_api", "remote", None, dt.date(2025, 3, 2), 1, 403, None),
+        ("board_api", "remote", None, dt.date(2025, 3, 3), 1, 200, "[]")]
+    table = spark.createDataFrame([(*r[:5], dt.datetime(2025, 3, 1), *r[5:]) for r in rows], schemas.RESPONSES)
+    got = {(r["source"], r["country"], r["query"], r["run_date"].day, r["records_seen"], r["records_kept"])
+           for r in Rs.ingest_counts(table).collect()}
+    assert got == {("search", "us", "a", 1, 3, 3), ("search", "gb", None, 1, 0, 0), ("board", "remote", None, 1, 2, 1),
+                   ("board", "remote", None, 2, 0, 0), ("board", "remote", None, 3, 0, 0)}
+    plan = Rs.search_page_cutoff(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_reports_leave_long_columns_unread(spark, data_root):
+    from jobrefine.plans import queries as Q
+
+    def read(df):
+        return df._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1]
+
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        share, tags = read(Q.remote_share_by_country(spark, f"{data_root}/sf0.001")), read(Q.tag_counts(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    assert "location:" in share and "description:" not in share and "tags:" not in share
+    assert "tags:" in tags and "description:" not in tags

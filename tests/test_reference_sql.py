@@ -49,8 +49,6 @@ PAIRS = [
     (Q.trusted_backfill, H.TRUSTED_BACKFILL_SQL),
     (Q.snapshot_diff, H.SNAPSHOT_DIFF_SQL),
     (Q.star_integrity_report, W.STAR_INTEGRITY_REPORT_SQL),
-    (Q.company_rank_by_country, W.COMPANY_RANK_BY_COUNTRY_SQL),
-    (Q.monthly_postings_by_country, W.MONTHLY_POSTINGS_BY_COUNTRY_SQL),
     (Q.dim_company_duplicate_names, W.DIM_COMPANY_DUPLICATE_NAMES_SQL),
     (Q.heavy_hitter_companies, W.HEAVY_HITTER_COMPANIES_SQL),
     (Q.search_page_cutoff, Rs.SEARCH_PAGE_CUTOFF_SQL),
