@@ -5,7 +5,9 @@ the same ids as the tokenizers library.  It doesn't replay merges word by word.
 The distinct words of a slice of documents go into a byte trie.  A depth-first
 walk gives every node the last token of its prefix's encoding: among the tokens
 that end at the node, the one that may follow the last token of the prefix
-before it.  Words that share a prefix share its encoding.
+before it.  Words that share a prefix share its encoding.  The tokens that end at a
+node are found as in a search for many words at once: each place in the vocabulary's
+own trie knows the longest token that ends there, and each token the next shorter one.
 
 Defined results: a null text is the empty text, which has no token; rows are
 treated one by one, so repeated rows give repeated results; other columns of
@@ -17,11 +19,14 @@ from __future__ import annotations
 import gc
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +43,8 @@ WORD_PATTERN = (
 SLICE_ROWS = 1024
 PIECES_KEPT = 600_000
 PAIRS_KEPT = 500_000
+#: Pieces that outlast a task or a full table.  The first ones met are the most frequent.
+PIECES_CARRIED = 100_000
 NEVER = 1 << 30
 
 
@@ -76,22 +83,47 @@ class BytePairCodec:
         self.whole: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
-        #: The vocabulary as a trie: (place << 8 | byte) to the next place, and the token that ends there.
+        #: The vocabulary as a trie: (place << 8 | byte) to the next place.
         self.steps: dict[int, int] = {}
-        self.token_at = [-1]
-        for token, number in self.ids.items():
-            place = 0
-            for byte in token:
-                if (key := place << 8 | byte) not in self.steps:
-                    self.steps[key] = len(self.token_at)
-                    self.token_at.append(-1)
-                place = self.steps[key]
-            self.token_at[place] = number
+        self._index_suffixes()
         self.split = regex.compile(WORD_PATTERN).findall
         self.special_split = (
             regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
         )
 
+    def _index_suffixes(self) -> None:
+        """For each place in the vocabulary's trie, the place of its longest proper suffix and the longest token there."""
+        steps, depth, ends = self.steps, [0], {}
+        for token, number in self.ids.items():
+            place = 0
+            for byte in token:
+                if (key := place << 8 | byte) not in steps:
+                    steps[key] = len(depth)
+                    depth.append(depth[place] + 1)
+                place = steps[key]
+            ends[place] = number
+        self.suffix, self.longest = [0] * len(depth), [-1] * len(depth)
+        #: Length of each token, and the next shorter token that ends as it does.
+        self.size = {number: len(token) for token, number in self.ids.items()}
+        self.shorter: dict[int, int] = {}
+        for key in sorted(steps, key=lambda key: depth[steps[key]]):
+            place, parent = steps[key], key >> 8
+            if parent:
+                self.suffix[place] = self.step(self.suffix[parent], key & 0xFF)
+            below = self.longest[self.suffix[place]]
+            self.longest[place] = ends.get(place, below)
+            if place in ends:
+                self.shorter[ends[place]] = below
+
+    def step(self, place: int, byte: int) -> int:
+        """The place of the longest suffix of the text so far that goes on in the vocabulary's trie."""
+        steps, suffix = self.steps, self.suffix
+        while (key := place << 8 | byte) not in steps:
+            if not place:
+                return 0
+            place = suffix[place]
+        return steps[key]
+
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Tokens at one edge of ``token`` while it is merged, each with the rank that consumes it."""
         edge, until = [], NEVER
@@ -169,30 +201,39 @@ class BytePairCodec:
                 node = node.get(byte) or node.setdefault(byte, {})
             node[-1] = word
         learned: dict[str, bytes] = {}
-        steps, token_at, follows = self.steps, self.token_at, self._follows
+        steps, step, longest, shorter, size = self.steps, self.step, self.longest, self.shorter, self.size
+        pairs, follows = self.pairs, self._follows
         # Per depth of the current path: the last token and the whole encoding.
         last, encoded = [-1], [b""]
-        # open: where tokens that may still end further down begin, as (start, place in the vocabulary's trie).
-        stack: list[tuple[dict, int, list[tuple[int, int]]]] = [(root, 0, [])]
+        stack: list[tuple[dict, int, int]] = [(root, 0, 0)]
         while stack:
-            node, depth, open_starts = stack.pop()
+            node, depth, place = stack.pop()
             if depth:
                 del last[depth:], encoded[depth:]
-                for start, place in open_starts:
-                    token = token_at[place]
-                    if token >= 0 and (follows(last[start], token) if start else self.stands_alone(token)):
-                        last.append(token)
-                        encoded.append(encoded[start] + token.to_bytes(4, "little"))
+                token = longest[place]
+                while start := depth - size[token]:
+                    before = last[start]
+                    fits = pairs.get(before << 20 | token)
+                    if fits or (fits is None and follows(before, token)):
                         break
+                    token = shorter[token]
+                else:
+                    # The whole prefix is a token, but merges may not lead to it.
+                    while (start := depth - size[token]) == 0 and not self.stands_alone(token) or start and not follows(last[start], token):
+                        token = shorter[token]
+                last.append(token)
+                encoded.append(encoded[start] + token.to_bytes(4, "little"))
             for byte, child in node.items():
                 if byte < 0:
                     learned[child] = encoded[depth]
-                    continue
-                further = [(start, steps[key]) for start, place in open_starts if (key := place << 8 | byte) in steps]
-                further.append((depth, steps[byte]))
-                stack.append((child, depth + 1, further))
+                else:
+                    stack.append((child, depth + 1, steps.get(place << 8 | byte) or step(place, byte)))
         return learned
 
+    def forget(self, kept: int = PIECES_CARRIED) -> None:
+        """Keep only the pieces met first."""
+        self.pieces = dict(islice(self.pieces.items(), kept))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers.
 
@@ -201,19 +242,23 @@ class BytePairCodec:
         as a whole, since its words depend on what surrounds them.
         """
         if len(self.pieces) > PIECES_KEPT:
-            self.pieces.clear()
+            self.forget()
         parts = [self.special_split(t) if self.special_split else [t] for t in texts]
         plain = [p for text in parts for p in text[::2]]
         pieces, split = self.pieces, self.split
         cut = [p.split(" ") for p in plain]
         unknown = {x for c in cut for x in c[1:] if x not in pieces}
-        new = {x: split(" " + x) for x in unknown if x and not x[0].isspace() and not x[-1].isspace()}
+        new = {x: [" " + x] if x.isalpha() else split(" " + x)
+               for x in unknown if x and not x[0].isspace() and not x[-1].isspace()}
         dependent = unknown - new.keys()
         whole: dict[int, list[str]] = {}
         for n, c in enumerate(cut):
             in_pieces = (not dependent or dependent.isdisjoint(c[1:])) and not c[0][-1:].isspace()
             whole[n] = split(c[0] if in_pieces else plain[n])
-        words = self.learn({w for found in (*new.values(), *whole.values()) for w in found})
+        words = {w for found in (*new.values(), *whole.values()) for w in found}
+        # A word after a space may have been met as a piece.
+        met = {w: pieces[w[1:]] for w in words if w[0] == " " and w[1:] in pieces}
+        words = self.learn(words - met.keys()) | met
         pieces.update({x: b"".join(map(words.__getitem__, found)) for x, found in new.items()})
         ids = []
         for n, c in enumerate(cut):
@@ -247,33 +292,40 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, SLICE_ROWS)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` of every text.
+def _broadcast_file(spark: SparkSession, path: str) -> Broadcast:
+    """The tokenizer file's text for all tasks; its size doesn't depend on the data."""
+    with open(path, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
 
-    ``tokenizer_file`` is read on the driver and sent along; its size doesn't
-    depend on the data.
-    """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(docs: DataFrame, spec: Broadcast, row: Callable[[BytePairCodec, bytes], tuple], schema: dict[str, pa.DataType]) -> DataFrame:
+    """``doc_id`` and what ``row`` makes of the ids of each text."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(spec.value)
         for batch in batches:
             for part in _slices(batch):
-                ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
-                counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()), counts], ["doc_id", "ids", "n_tokens"]
-                )
+                rows = [row(codec, ids) for ids in codec.encode([t or "" for t in part.column(1).to_pylist()])]
+                columns = [pa.array([r[n] for r in rows], kind) for n, kind in enumerate(schema.values())]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", *schema])
+        # The worker waits for further tasks, perhaps of other stages that need the memory.
+        codec.forget()
+        pa.default_memory_pool().release_unused()
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
-    return source.mapInArrow(encode, "doc_id long, ids binary, n_tokens long")
+    names = {pa.int64(): "long", pa.binary(): "binary", pa.string(): "string"}
+    return source.mapInArrow(scan, ", ".join(["doc_id long", *(f"{n} {names[kind]}" for n, kind in schema.items())]))
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` of every text."""
+    spec = _broadcast_file(docs.sparkSession, tokenizer_file)
+    return _scan(docs, spec, lambda codec, ids: (ids, len(ids) // 4), {"ids": pa.binary(), "n_tokens": pa.int64()})
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Adds ``text``, decoded from ``ids``, to the result of :func:`encode_texts`."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spec = encoded.sparkSession.sparkContext.broadcast(file.read())
+    spec = _broadcast_file(encoded.sparkSession, tokenizer_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(spec.value)
@@ -288,14 +340,13 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Token count and digests of the ids and of the decoded text, for comparing encoders."""
-    decoded = decode_ids(encode_texts(docs, tokenizer_file), tokenizer_file)
-    return decoded.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    """Token count and digests of the ids and of the text decoded from them, in one pass over the texts."""
+
+    def digests(codec: BytePairCodec, ids: bytes) -> tuple[int, str, str]:
+        return len(ids) // 4, sha256(ids).hexdigest(), sha256(codec.decode(ids).encode()).hexdigest()
+
+    schema = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    return _scan(docs, _broadcast_file(docs.sparkSession, tokenizer_file), digests, schema)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

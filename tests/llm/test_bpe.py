@@ -42,3 +42,21 @@ def test_ids_and_decoded_text_equal_the_library(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.token_digests(docs, TOKENIZER).collect() == []
+
+
+def test_decoding_gives_the_text_back(spark):
+    texts = [t for t in made_up_texts()[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, TOKENIZER), TOKENIZER)
+    assert {r["doc_id"]: r["text"] for r in decoded.collect()} == dict(enumerate(texts))
+
+
+def test_forgetting_pieces_changes_nothing(monkeypatch):
+    monkeypatch.setattr(bpe, "PIECES_KEPT", 5)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        codec = bpe.BytePairCodec(file.read())
+    texts = made_up_texts()
+    first = codec.encode(texts)
+    codec.forget(3)
+    assert len(codec.pieces) == 3
+    assert [codec.encode([t])[0] for t in texts] == first
