@@ -98,9 +98,14 @@ def _merged(spans: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no test n-gram, with all their columns."""
-    hit = benchmark_hits(docs, items, window).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id"))
-    return docs.join(hit, docs["doc_id"] == hit["_hit_id"], "left_anti")
+    """The documents that hold no test n-gram, with all their columns.
+
+    Documents without an id are told apart by their text.
+    """
+    own = F.concat(F.lit("id "), F.col("doc_id").cast("string"))
+    keyed = docs.withColumn("_key", F.coalesce(own, F.sha2(F.col("text").cast("binary"), 256)))
+    hits = benchmark_hits(keyed.select(F.col("_key").alias("doc_id"), "text"), items, window).where("n_hit > 0")
+    return keyed.join(hits.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def cut_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:

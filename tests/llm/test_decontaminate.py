@@ -67,3 +67,12 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [tuple(r) for r in D.benchmark_hits(docs, items).collect()] == [(1, 2, [], 0, [])]
     assert D.benchmark_hits(docs.limit(0), items).collect() == []
+
+
+def test_documents_without_an_id_are_judged_by_their_text(spark):
+    item = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(None, f"so {item} then"), (None, "a clean text"), (None, None), (1, item), (2, "clean")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([("q", item)], "item_id string, text string")
+    kept = D.drop_contaminated(docs, items).collect()
+    assert sorted(map(tuple, kept), key=str) == [(2, "clean"), (None, "a clean text"), (None, None)]
