@@ -38,3 +38,32 @@ def test_links_orders_and_checks_calls(spark):
 def test_empty_tables(spark):
     messages = spark.createDataFrame([], MESSAGES)
     assert chat.format_conversations(messages, spark.createDataFrame([], "name string, parameters string")).collect() == []
+
+
+CASES = [  # schema, arguments that obey it, arguments that don't
+    ({"properties": {"a": {"type": ["string", "null"]}}}, [{"a": "x"}, {"a": None}, {}], [{"a": 1}]),
+    ({"properties": {"a": {"type": "integer"}}}, [{"a": 2}, {"a": 2.0}], [{"a": 2.5}, {"a": "2"}, {"a": None}, {"a": True}]),
+    ({"properties": {"a": {"type": "number"}}}, [{"a": 2}, {"a": 2.5}, {"a": 1e300}], [{"a": [2]}]),
+    ({"properties": {"a": {"enum": ["x", 1, None, {"k": [1]}]}}},
+     [{"a": "x"}, {"a": 1}, {"a": None}, {"a": {"k": [1]}}], [{"a": "y"}, {"a": "1"}, {"a": {"k": []}}]),
+    ({"properties": {"a": {}}, "additionalProperties": False}, [{"a": 1}, {}], [{"a": 1, "b": 2}, {"b": None}]),
+    ({"additionalProperties": {"type": "boolean"}}, [{"b": True}], [{"b": "true"}]),
+    ({"properties": {"a": {"type": "array", "items": {"type": "string"}}}}, [{"a": []}, {"a": ["x"]}],
+     [{"a": ["x", 1]}, {"a": [None]}, {"a": "x"}]),
+    ({"properties": {"a": {"type": "object", "required": ["b"], "properties": {
+        "b": {"type": "array", "items": {"properties": {"c": {"enum": [1, 2]}}, "required": ["c"]}}}}}},
+     [{"a": {"b": [{"c": 1}, {"c": 2}]}}, {"a": {"b": []}}, {}],
+     [{"a": {}}, {"a": {"b": [{"c": 3}]}}, {"a": {"b": [{"c": 1}, {}]}}]),
+    ({"properties": {"a": False, "{\"[": True}}, [{"{\"[": 1}], [{"a": 1}]),
+]
+
+
+def test_each_schema_keyword(spark):
+    tools = [(str(n), json.dumps(schema)) for n, (schema, _, _) in enumerate(CASES)] + [("broken", "{"), ("none", None)]
+    calls = [(str(n), json.dumps(arguments), valid) for n, (_, good, bad) in enumerate(CASES)
+             for valid, group in ((True, good), (False, bad)) for arguments in group]
+    calls += [("broken", "{}", False), ("none", "{}", False), ("0", "[]", False), ("0", "null", False)]
+    rows = [(n, 0, "assistant", None, [("id", tool, arguments)], None, 0) for n, (tool, arguments, _) in enumerate(calls)]
+    got = {r["conv_id"]: r["n_invalid_calls"] for r in chat.format_conversations(
+        spark.createDataFrame(rows, MESSAGES), spark.createDataFrame(tools, "name string, parameters string")).collect()}
+    assert [c for n, c in enumerate(calls) if (got[n] == 0) != c[2]] == []
