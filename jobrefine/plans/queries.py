@@ -24,6 +24,7 @@ from jobrefine.operators import star as S
 from jobrefine.operators import warehouse as W
 from jobrefine.plans import compaction_job as CJ
 from jobrefine.plans import daily_job as DJ
+from jobrefine.plans import history_job as HJ
 from jobrefine.plans import incremental_job as IJ
 from jobrefine.plans import layers_job as LJ
 from jobrefine.plans import refine_job as J
@@ -280,7 +281,13 @@ def new_postings_daily(spark, data_dir):
 
 
 def posting_versions(spark, data_dir):
-    return H.posting_versions(_validated(spark, data_dir))
+    """Load the version history up to the middle of 2026, merge what came since, and return it."""
+    store = run_dir(spark, "history")
+    validated = _validated(spark, data_dir)
+    since = F.col("ingested_at") >= F.lit(dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
+    HJ.merge_history(validated.where(~since), validated.limit(0), store)
+    HJ.merge_history(validated.where(since), validated.where(~since), store)
+    return HJ.read_history(spark, store)
 
 
 def salary_changes(spark, data_dir):
@@ -288,7 +295,10 @@ def salary_changes(spark, data_dir):
 
 
 def trusted_backfill(spark, data_dir):
-    return H.trusted_backfill(_validated(spark, data_dir))
+    """Write the trusted snapshot of every past run date, without its long texts, and return its keys."""
+    out = run_dir(spark, "backfill")
+    J.write_backfill(_validated(spark, data_dir), out, long_columns=())
+    return spark.read.schema("snapshot_date date, id string, country string, ingested_at timestamp").parquet(out)
 
 
 def snapshot_diff(spark, data_dir):
