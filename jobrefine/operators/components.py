@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of them, first the larger neighbours, then the smaller ones.  The passes end
     once every component is a star around its least vertex, after about as many
     rounds as the logarithm of the longest path.  The least neighbours are
-    stored before the join, which leaves Spark free to split a busy vertex.
+    stored before the join, which leaves Spark free to split a busy vertex.  No join sends
+    its rows through the driver, since there are several in each pass.
     Edges with a null end and loops don't link anything.
     """
     ends = [F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")]
@@ -26,10 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = found
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = materialize(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         larger = larger.distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        smaller = larger.join(least.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = materialize(smaller.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
     members = stars.select(F.col("u").alias("v"), F.col("v").alias("label"))
     return members.unionByName(stars.select("v", F.col("v").alias("label")).distinct())
